@@ -18,7 +18,7 @@ def norm_user(c: str | Column = "user_email") -> Column:
 def table_fqn(ref: str | Column) -> Column:
     """``project.dataset.table`` of a table-reference struct."""
     r = col_(ref)
-    return F.concat_ws(".", r["project_id"], r["dataset_id"], r["table_id"])
+    return F.when(r.isNotNull(), F.concat_ws(".", r["project_id"], r["dataset_id"], r["table_id"]))
 
 
 def catalog_fqn(prefix: str = "") -> Column:

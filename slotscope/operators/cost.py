@@ -78,7 +78,7 @@ def reservation_utilization(unified: DataFrame) -> DataFrame:
     return (unified.groupBy("reservation_id", utc_day("creation_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_jobs"),
                  F.count_distinct(norm_user()).alias("n_users"),
-                 sum0("total_slot_ms").alias("slot_ms"),
+                 F.sum("total_slot_ms").cast("bigint").alias("slot_ms"),
                  count_where(F.col("priority") == "BATCH").alias("n_batch"))
             .select("reservation_id", "day", "n_jobs", "n_users", "slot_ms",
                     (F.col("slot_ms") / F.lit(86400000.0)).alias("avg_slots"), "n_batch"))
@@ -161,7 +161,7 @@ def slot_usage_by_hour(unified: DataFrame) -> DataFrame:
     h0 = F.col("h") * hour_us
     overlap = F.least(F.col("e"), h0 + hour_us) - F.greatest(F.col("s"), h0)
     share = (F.when(F.col("e") == F.col("s"), F.col("total_slot_ms").cast("double"))
-             .otherwise(F.col("total_slot_ms") * overlap / (F.col("e") - F.col("s"))))
+             .otherwise(F.col("total_slot_ms").cast("double") * overlap / (F.col("e") - F.col("s"))))
     shares = hours.select("project_id", "reservation_id",
                           F.timestamp_micros(h0).alias("hour_start"), share.alias("share"))
     return (shares.where(F.col("share") > 0)

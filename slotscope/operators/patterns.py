@@ -41,9 +41,10 @@ def select_star_usage(patterned: DataFrame) -> DataFrame:
     """Patterns that select every column, with runs, bytes and tables read."""
     star = patterned.where(F.col("pattern").contains("select *"))
     per_pattern = star.groupBy("pattern_id", "pattern").agg(
-        F.count(F.lit(1)).alias("n_runs"), sum0("total_bytes_processed").alias("total_bytes"))
+        F.count(F.lit(1)).alias("n_runs"),
+        F.sum("total_bytes_processed").cast("bigint").alias("total_bytes"))
     tables = (star.select("pattern_id", F.explode("referenced_tables").alias("t"))
-              .select("pattern_id", table_fqn("t").alias("table"))
+              .select("pattern_id", table_fqn("t").alias("table")).where(F.col("table").isNotNull())
               .groupBy("pattern_id").agg(F.count_distinct("table").alias("n_tables")))
     return (per_pattern.join(tables, "pattern_id", "left")
             .select("pattern_id", "pattern", "n_runs", "total_bytes",
@@ -61,7 +62,7 @@ def pattern_daily_trend(patterned: DataFrame) -> DataFrame:
 def new_patterns_per_day(patterned: DataFrame) -> DataFrame:
     """Patterns seen for the first time on each day, with their runs that day."""
     daily = patterned.groupBy("pattern_id", utc_day("creation_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_runs"), sum0("total_bytes_processed").alias("bytes"))
+        F.count(F.lit(1)).alias("n_runs"), F.sum("total_bytes_processed").alias("bytes"))
     first_day = daily.groupBy("pattern_id").agg(F.min("day").alias("day"))
     return (daily.join(first_day, ["pattern_id", "day"])
             .groupBy("day")
@@ -91,7 +92,7 @@ def cache_hit_rate(patterned: DataFrame) -> DataFrame:
     return (eligible.groupBy("pattern_id")
             .agg(F.count(F.lit(1)).alias("n_eligible"),
                  count_where(F.col("cache_hit")).alias("n_hits"),
-                 sum0("total_bytes_billed").alias("billed_bytes"))
+                 F.sum("total_bytes_billed").cast("bigint").alias("billed_bytes"))
             .select("pattern_id", "n_eligible", "n_hits",
                     (F.col("n_hits") / F.col("n_eligible")).alias("hit_rate"), "billed_bytes"))
 
@@ -125,7 +126,7 @@ def exact_repeat_queries(query_jobs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_runs"),
                  F.count_distinct(norm_user()).alias("n_users"),
                  count_where(F.col("cache_hit")).alias("n_cache_hits"),
-                 sum0("total_bytes_processed").alias("total_bytes"),
+                 F.sum("total_bytes_processed").cast("bigint").alias("total_bytes"),
                  F.min("creation_time").alias("first_run"),
                  F.max("creation_time").alias("last_run"))
             .where(F.col("n_runs") >= 2))

@@ -64,7 +64,7 @@ def filter_column_usage(patterned: DataFrame, current_columns: DataFrame) -> Dat
             .join(cols, TABLE_KEY + ["ident"]))
     return (hits.groupBy(*TABLE_KEY, "column_name")
             .agg(F.sum("n_jobs").cast("bigint").alias("n_queries"),
-                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes")))
+                 F.sum("bytes").cast("bigint").alias("total_bytes")))
 
 
 def table_access_by_user(query_jobs: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def job_table_pairs(query_jobs: DataFrame) -> DataFrame:
     """
     names = query_jobs.select(
         "job_id", "user_email", "total_bytes_processed",
-        F.array_sort(F.array_distinct(F.transform("referenced_tables", table_fqn))).alias("ts"))
+        F.array_sort(F.array_distinct(F.filter(F.transform("referenced_tables", table_fqn),
+                                               lambda x: x.isNotNull()))).alias("ts"))
     names = names.where(F.size("ts") >= 2)
     a = names.select("*", F.posexplode("ts").alias("ia", "table_a"))
     return (a.select("*", F.posexplode("ts").alias("ib", "table_b"))
@@ -98,7 +99,7 @@ def join_pair_usage(query_jobs: DataFrame) -> DataFrame:
     return pairs.groupBy("table_a", "table_b").agg(
         F.count(F.lit(1)).alias("n_queries"),
         F.count_distinct(norm_user()).alias("n_users"),
-        sum0("total_bytes_processed").alias("total_bytes"))
+        F.sum("total_bytes_processed").cast("bigint").alias("total_bytes"))
 
 
 def partition_filter_missing(patterned: DataFrame, current_tables: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def partition_filter_missing(patterned: DataFrame, current_tables: DataFrame) ->
     return (missing.groupBy(*TABLE_KEY, "partition_column")
             .agg(F.count(F.lit(1)).alias("n_queries"),
                  F.count_distinct(norm_user()).alias("n_users"),
-                 sum0("total_bytes_processed").alias("total_bytes")))
+                 F.sum("total_bytes_processed").cast("bigint").alias("total_bytes")))
 
 
 def clustering_candidates(filter_usage: DataFrame, current_tables: DataFrame,
