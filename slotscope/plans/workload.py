@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotscope.operators import patterns as pat
 from slotscope.operators import recommend as rec
@@ -114,3 +115,37 @@ def large_unpartitioned_tables(spark: SparkSession, tables_dir: str,
 def stale_tables(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     i = Inputs(spark, tables_dir)
     return use.stale_tables(i.unified, i.current_tables, as_of, days)
+
+
+def analyze_workload(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the pattern, table-usage and filter-usage tables from one set of
+    unified jobs and return the pattern rows."""
+    from slotscope.plans import stages
+    from slotscope.session import new_work_dir
+
+    i = Inputs(spark, tables_dir)
+    wh = stages.Warehouse(warehouse or new_work_dir(spark, "analyze_workload"))
+    unified = stages.write_table(i.unified, wh.table("unified_jobs"))
+    out = stages.analyse(spark, wh, unified, i.table_snapshots, i.column_snapshots)
+    return out["query_patterns"]
+
+
+def inputs_before(spark: SparkSession, tables_dir: str, cut) -> Inputs:
+    """The inputs as they stood before ``cut``: job rows extracted earlier and
+    catalog runs taken earlier."""
+    i = Inputs(spark, tables_dir)
+    cut_ts = F.lit(cut).cast("timestamp")
+    early = Inputs(spark, tables_dir)
+    early.jobs = i.jobs.where(F.col("extracted_at") < cut_ts)
+    early.table_snapshots = i.table_snapshots.where(F.col("snapshot_time") < cut_ts)
+    runs = early.table_snapshots.select("snapshot_run_id").distinct()
+    early.column_snapshots = i.column_snapshots.join(runs, "snapshot_run_id", "left_semi")
+    return early
+
+
+def recommendation_diff(spark: SparkSession, tables_dir: str,
+                        cut: str = "2026-10-15T00:00:00Z", min_share: float = 0.01) -> DataFrame:
+    """Recommendations new, resolved or kept since the data as of ``cut``."""
+    previous = recommendations_of(inputs_before(spark, tables_dir, cut), min_share)
+    current = recommendations_of(Inputs(spark, tables_dir), min_share)
+    return rec.recommendation_diff(previous, current)

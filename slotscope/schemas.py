@@ -117,3 +117,6 @@ BY_NAME = {
     "column_snapshots": COLUMN_SNAPSHOTS,
     "run_log_lines": RUN_LOG_LINES,
 }
+
+# A landed job-log extract: the job columns; run_id comes from the folder.
+JOB_EXTRACT = StructType(JOB_FIELDS)
