@@ -21,11 +21,13 @@ _PART_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 def number_sorted(df: DataFrame, group_col: str, order: Sequence[Column], name: str) -> DataFrame:
     """Number rows from 1 within ``group_col`` in the given total order.
 
-    ``order`` must make the order total within each group (so recomputation
-    after a lost executor yields the same numbers).
+    ``order`` must make the order total within each group, so that numbers
+    do not depend on how ties fall.
     """
+    # Ids are assigned once and written to the checkpoint folder, so the
+    # counts and the numbering below read the same ids.
     sorted_df = df.orderBy(F.col(group_col).asc(), *order).withColumn(
-        "_mid", F.monotonically_increasing_id())
+        "_mid", F.monotonically_increasing_id()).checkpoint()
     with_part = sorted_df.withColumn("_part", F.shiftright("_mid", _PART_BITS)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft("_part", _PART_BITS))
     counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

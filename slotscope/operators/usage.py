@@ -8,7 +8,7 @@ with job rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscope.functions.common import norm_user, sum0, table_fqn
@@ -48,20 +48,27 @@ def pattern_table_load(patterned: DataFrame) -> DataFrame:
         F.sum("total_bytes_processed").alias("bytes"))
 
 
-def pattern_filters(patterned: DataFrame) -> DataFrame:
-    """One row per (pattern_id, identifier it filters on)."""
-    patterns = patterned.select("pattern_id", "pattern").dropDuplicates(["pattern_id"])
-    return patterns.select("pattern_id", F.explode(filter_identifiers("pattern")).alias("ident"))
+def filter_load(patterned: DataFrame) -> DataFrame:
+    """Jobs and bytes per (pattern, identifiers it filters on, table), from a
+    single pass over the patterned jobs."""
+    jobs = patterned.select("job_id", "pattern_id", "total_bytes_processed", "referenced_tables",
+                            filter_identifiers("pattern").alias("idents"))
+    used = job_tables(jobs, "pattern_id", "idents", "total_bytes_processed")
+    return used.groupBy("pattern_id", "idents", *TABLE_KEY).agg(
+        F.count(F.lit(1)).alias("n_jobs"), F.sum("total_bytes_processed").alias("bytes"))
 
 
 def filter_column_usage(patterned: DataFrame, current_columns: DataFrame) -> DataFrame:
-    """How often each catalog column is filtered on, with the bytes scanned."""
-    load = pattern_table_load(patterned)
-    idents = pattern_filters(patterned)
+    """How often each catalog column is filtered on, with the bytes scanned.
+
+    Jobs are first reduced to one row per (pattern, table); only then are the
+    filter identifiers exploded and matched with the catalog's columns.
+    """
+    load = filter_load(patterned).select("pattern_id", *TABLE_KEY, "n_jobs", "bytes",
+                                         F.explode("idents").alias("ident"))
     cols = current_columns.select(*TABLE_KEY, "column_name",
                                   F.lower("column_name").alias("ident"))
-    hits = (load.join(idents, "pattern_id")
-            .join(cols, TABLE_KEY + ["ident"]))
+    hits = load.join(cols, TABLE_KEY + ["ident"])
     return (hits.groupBy(*TABLE_KEY, "column_name")
             .agg(F.sum("n_jobs").cast("bigint").alias("n_queries"),
                  F.sum("bytes").cast("bigint").alias("total_bytes")))
@@ -107,10 +114,10 @@ def partition_filter_missing(patterned: DataFrame, current_tables: DataFrame) ->
     partition column."""
     parts = current_tables.where(F.col("partition_column").isNotNull()).select(
         *TABLE_KEY, "partition_column")
-    patterns = patterned.select("pattern_id", "pattern").dropDuplicates(["pattern_id"]).select(
-        "pattern_id", filter_identifiers("pattern").alias("idents"))
-    used = job_tables(patterned, "pattern_id", "user_email", "total_bytes_processed")
-    missing = (used.join(parts, TABLE_KEY).join(patterns, "pattern_id")
+    jobs = patterned.select("job_id", "user_email", "total_bytes_processed", "referenced_tables",
+                            filter_identifiers("pattern").alias("idents"))
+    used = job_tables(jobs, "user_email", "idents", "total_bytes_processed")
+    missing = (used.join(parts, TABLE_KEY)
                .where(~F.array_contains("idents", F.lower("partition_column"))))
     return (missing.groupBy(*TABLE_KEY, "partition_column")
             .agg(F.count(F.lit(1)).alias("n_queries"),
@@ -179,13 +186,10 @@ def large_unpartitioned_tables(query_jobs: DataFrame, current_tables: DataFrame,
                     F.coalesce("bytes_read", F.lit(0)).cast("bigint").alias("bytes_read")))
 
 
-def stale_tables(unified: DataFrame, current_tables: DataFrame, as_of=None,
-                 days: int = 30) -> DataFrame:
-    """Current tables not read within ``days`` of ``as_of`` (default: the
-    newest extraction time)."""
-    if as_of is None:
-        as_of = unified.agg(F.max("extracted_at")).scalar()
-    else:
+def stale_tables(unified: DataFrame, current_tables: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Current tables not read within ``days`` before ``as_of`` (a timestamp
+    column or value)."""
+    if not isinstance(as_of, Column):
         as_of = F.lit(as_of).cast("timestamp")
     reads = (job_tables(unified.where(F.col("job_type") == "QUERY"), "creation_time")
              .groupBy(*TABLE_KEY).agg(F.max("creation_time").alias("last_read")))

@@ -44,6 +44,15 @@ class Inputs:
         """Unified QUERY jobs with a non-empty pattern."""
         return pat.with_patterns(self.query_jobs)
 
+    @cached_property
+    def patterned_once(self) -> DataFrame:
+        """The patterned jobs' analysis columns, computed once and written to
+        the checkpoint folder, for jobs that read them several times; the
+        regex chain then runs once per job."""
+        return self.patterned.select(
+            "job_id", "pattern_id", "pattern", "user_email", "creation_time", "error_result",
+            "total_bytes_processed", "total_slot_ms", "referenced_tables").checkpoint()
+
     @cached_property
     def patterns(self) -> DataFrame:
         return pat.query_patterns(self.patterned)

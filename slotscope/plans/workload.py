@@ -48,9 +48,11 @@ def build_recommendations(spark: SparkSession, tables_dir: str,
 
 
 def recommendations_of(i: Inputs, min_share: float = 0.01) -> DataFrame:
+    patterned = i.patterned_once
     usage = use.table_usage(i.query_jobs, i.current_tables)
-    filters = use.filter_column_usage(i.patterned, i.current_columns)
-    return rec.build_recommendations(i.patterns, usage, filters, i.current_tables, min_share)
+    filters = use.filter_column_usage(patterned, i.current_columns)
+    return rec.build_recommendations(pat.query_patterns(patterned), usage, filters,
+                                     i.current_tables, min_share)
 
 
 def select_star_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +116,8 @@ def large_unpartitioned_tables(spark: SparkSession, tables_dir: str,
 
 def stale_tables(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     i = Inputs(spark, tables_dir)
+    if as_of is None:
+        as_of = i.jobs.agg(F.max("extracted_at")).scalar()
     return use.stale_tables(i.unified, i.current_tables, as_of, days)
 
 
