@@ -63,7 +63,7 @@ def pattern_runtime_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def slow_query_outliers(spark: SparkSession, tables_dir: str, min_n: int = 10,
                         factor: float = 3) -> DataFrame:
-    return tl.slow_query_outliers(Inputs(spark, tables_dir).patterned, min_n, factor)
+    return tl.slow_query_outliers(Inputs(spark, tables_dir).patterned_once, min_n, factor)
 
 
 def queue_wait_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

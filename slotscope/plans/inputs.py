@@ -50,8 +50,10 @@ class Inputs:
         the checkpoint folder, for jobs that read them several times; the
         regex chain then runs once per job."""
         return self.patterned.select(
-            "job_id", "pattern_id", "pattern", "user_email", "creation_time", "error_result",
-            "total_bytes_processed", "total_slot_ms", "referenced_tables").checkpoint()
+            "job_id", "pattern_id", "pattern", "user_email", "creation_time", "start_time",
+            "end_time", "state", "statement_type", "priority", "error_result", "cache_hit",
+            "total_bytes_processed", "total_bytes_billed", "total_slot_ms",
+            "referenced_tables", "destination_table").checkpoint()
 
     @cached_property
     def patterns(self) -> DataFrame:

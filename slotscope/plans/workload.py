@@ -56,7 +56,7 @@ def recommendations_of(i: Inputs, min_share: float = 0.01) -> DataFrame:
 
 
 def select_star_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pat.select_star_usage(Inputs(spark, tables_dir).patterned)
+    return pat.select_star_usage(Inputs(spark, tables_dir).patterned_once)
 
 
 def pattern_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def pattern_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_patterns_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pat.new_patterns_per_day(Inputs(spark, tables_dir).patterned)
+    return pat.new_patterns_per_day(Inputs(spark, tables_dir).patterned_once)
 
 
 def top_expensive_patterns(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -76,7 +76,7 @@ def cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_rate_by_pattern(spark: SparkSession, tables_dir: str, min_runs: int = 20) -> DataFrame:
-    return pat.failure_rate_by_pattern(Inputs(spark, tables_dir).patterned, min_runs)
+    return pat.failure_rate_by_pattern(Inputs(spark, tables_dir).patterned_once, min_runs)
 
 
 def exact_repeat_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def clustering_candidates(spark: SparkSession, tables_dir: str,
 
 def unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
-    return use.unused_columns(i.patterned, i.current_tables, i.current_columns)
+    return use.unused_columns(i.patterned_once, i.current_tables, i.current_columns)
 
 
 def large_unpartitioned_tables(spark: SparkSession, tables_dir: str,
