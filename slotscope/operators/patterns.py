@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slotscope.functions.common import count_where, failed, norm_user, sum0, table_fqn, utc_day
 from slotscope.functions.sqltext import pattern_id, selects_all_columns, sql_pattern
+from slotscope.operators.unify import unify_jobs
 
 PATTERN_COLUMNS = ["pattern_id", "pattern", "n_runs", "n_failed", "n_users", "total_bytes",
                    "total_slot_ms", "first_seen", "last_seen"]
@@ -24,6 +25,32 @@ def with_patterns(query_jobs: DataFrame) -> DataFrame:
     return p.withColumn("pattern_id", pattern_id("pattern"))
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrives in fewer splits than
+    the cluster has cores (a few large files), so per-row work such as the
+    regex chain runs in parallel. Inputs already split wider pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def patterned_jobs(raw_jobs: DataFrame) -> DataFrame:
+    """Unified QUERY jobs with their pattern, from raw job rows.
+
+    The text is normalised before the newest row per job is chosen. Filters
+    on the pattern then stay above the dedup window, so Catalyst cannot push
+    them down by inlining the regex chain, and the chain runs exactly once
+    per row. The shuffle of the dedup also carries the pattern, which is
+    shorter than the raw text.
+    """
+    spread = spread_rows(raw_jobs)
+    unified = unify_jobs(spread.withColumn("pattern", sql_pattern("query")), extra=["pattern"])
+    kept = unified.where((F.col("job_type") == "QUERY") & F.col("pattern").isNotNull()
+                         & (F.col("pattern") != ""))
+    return kept.withColumn("pattern_id", pattern_id("pattern"))
+
+
 def query_patterns(patterned: DataFrame) -> DataFrame:
     """Runs, failures, users and cost per pattern."""
     return (patterned.groupBy("pattern_id", "pattern")

@@ -28,10 +28,11 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def unify_jobs(jobs: DataFrame) -> DataFrame:
-    """One row per job_id: the row of its newest extraction, all columns kept."""
+def unify_jobs(jobs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per job_id: the row of its newest extraction, all columns kept
+    (plus any ``extra`` columns derived from the raw rows)."""
     kept = newest_per_key(jobs, ["job_id"], "extract_run_id")
-    return kept.select(*[f.name for f in schemas.UNIFIED_JOBS.fields])
+    return kept.select(*[f.name for f in schemas.UNIFIED_JOBS.fields], *extra)
 
 
 def query_only(unified: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class Inputs:
     @cached_property
     def patterned(self) -> DataFrame:
         """Unified QUERY jobs with a non-empty pattern."""
-        return pat.with_patterns(self.query_jobs)
+        return pat.patterned_jobs(self.jobs)
 
     @cached_property
     def patterned_once(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope import schemas
+from slotscope.functions.sqltext import pattern_id, sql_pattern
 from slotscope.operators import patterns as pat
 from slotscope.operators import quality, recommend, unify, usage
 from slotscope.operators.catalog import SNAP_KEY
@@ -139,8 +140,14 @@ def analyse(spark: SparkSession, wh: Warehouse, unified: DataFrame, table_snapsh
     Patterned jobs are written once, so the regex chain runs once and the
     three tables are built from the same jobs.
     """
-    patterned = write_table(pat.with_patterns(unify.query_only(unified)),
-                            wh.table("patterned_jobs"))
+    # Every QUERY job's pattern is written first and filtered when read back,
+    # so the regex chain runs once per job (a filter on a computed column
+    # would otherwise be pushed into the projection and evaluate it again).
+    normalised = write_table(
+        unify.query_only(unified).withColumn("pattern", sql_pattern("query")),
+        wh.table("normalised_jobs"))
+    patterned = (normalised.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
+                 .withColumn("pattern_id", pattern_id("pattern")))
     current_t = unify.current_tables(table_snapshots)
     current_c = unify.current_columns(table_snapshots, column_snapshots)
     out = {
