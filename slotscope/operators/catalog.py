@@ -47,49 +47,42 @@ def snapshot_of_run(table_snapshots: DataFrame, column_snapshots: DataFrame,
 
 
 def catalog_scd_history(table_snapshots: DataFrame) -> DataFrame:
-    """One row per stretch of consecutive snapshots in which a table's
+    """One row per stretch of consecutive catalog runs in which a table's
     definition (type, partitioning, clustering, DDL) stayed the same.
 
-    A table absent from a catalog run ends its version there, so a table
-    that returns starts a new one.
+    A version starts at the table's own snapshot time. It ends at the table's
+    snapshot time in its next snapshot with another definition, or, when the
+    table is missing from the next catalog run, at that run's start (its
+    earliest snapshot time); a table that returns starts a new version. The
+    run list is one row per weekly catalog run.
     """
-    runs = table_snapshots.select("snapshot_run_id", "snapshot_time").dropDuplicates(
-        ["snapshot_run_id"])
-    run_order = Window.orderBy("snapshot_time", "snapshot_run_id")
-    runs = runs.withColumn("_run_no", F.row_number().over(run_order)).withColumn(
-        "_next_run_time", F.lead("snapshot_time").over(run_order))
+    runs = table_snapshots.groupBy("snapshot_run_id").agg(F.min("snapshot_time").alias("_run_time"))
+    run_order = Window.orderBy("_run_time", "snapshot_run_id")
+    runs = (runs.withColumn("_run_no", F.row_number().over(run_order))
+            .withColumn("_next_run_time", F.lead("_run_time").over(run_order)))
     snaps = (table_snapshots.dropDuplicates(SNAP_KEY)
-             .select(*SNAP_KEY, "table_type", "partition_column", "clustering_columns", "ddl")
-             .join(F.broadcast(runs), "snapshot_run_id"))
+             .select(*SNAP_KEY, "snapshot_time", "table_type", "partition_column",
+                     "clustering_columns", "ddl")
+             .join(F.broadcast(runs.select("snapshot_run_id", "_run_no", "_next_run_time")),
+                   "snapshot_run_id"))
     w = Window.partitionBy(*TABLE_KEY).orderBy("_run_no")
     defn = F.struct("table_type", "partition_column", "clustering_columns", "ddl")
-    prev_defn = F.lag(defn).over(w)
     prev_run = F.lag("_run_no").over(w)
     marked = snaps.withColumn(
         "_new", F.when(prev_run.isNull() | (prev_run != F.col("_run_no") - 1)
-                       | ~prev_defn.eqNullSafe(defn), 1).otherwise(0))
+                       | ~F.lag(defn).over(w).eqNullSafe(defn), 1).otherwise(0))
     marked = marked.withColumn("_ver", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     versions = marked.groupBy(*TABLE_KEY, "_ver").agg(
-        F.min("snapshot_time").alias("valid_from"),
+        F.min_by("snapshot_time", "_run_no").alias("valid_from"),
+        F.min("_run_no").alias("_first_run"),
         F.max("_run_no").alias("_last_run"),
         F.max_by("_next_run_time", "_run_no").alias("_after_last"),
-        F.first("table_type").alias("table_type"),
-        F.first("partition_column").alias("partition_column"),
-        F.first("clustering_columns").alias("clustering_columns"),
-        F.first("ddl").alias("ddl"))
-    # A version ends at the next version's start if the table continues in
-    # the very next run, otherwise at the first run without it.
+        F.min_by(defn, "_run_no").alias("_d"))
     wv = Window.partitionBy(*TABLE_KEY).orderBy("_ver")
-    nxt_from = F.lead("valid_from").over(wv)
-    nxt_first_run = F.lead("_first_run").over(wv)
-    firsts = marked.groupBy(*TABLE_KEY, "_ver").agg(F.min("_run_no").alias("_first_run"))
-    versions = versions.join(firsts, TABLE_KEY + ["_ver"])
-    valid_to = F.when(nxt_first_run == F.col("_last_run") + 1, nxt_from).otherwise(
-        F.col("_after_last"))
-    out = versions.withColumn("valid_to", valid_to)
-    return out.select(*TABLE_KEY, "valid_from", "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"), "table_type",
-                      "partition_column", "clustering_columns", "ddl")
+    continues = F.lead("_first_run").over(wv) == F.col("_last_run") + 1
+    valid_to = F.when(continues, F.lead("valid_from").over(wv)).otherwise(F.col("_after_last"))
+    return versions.select(*TABLE_KEY, "valid_from", valid_to.alias("valid_to"),
+                           valid_to.isNull().alias("is_current"), "_d.*")
 
 
 def schema_drift_report(column_snapshots: DataFrame) -> DataFrame:
