@@ -95,7 +95,7 @@ def test_run_alerts_once_per_failed_run(spark):
         spark.createDataFrame(part, schemas.RUN_LOG_LINES).coalesce(1).write.mode("append") \
             .parquet(f"{work}/source")
     sj.run_log_alerts(spark, f"{work}/source", f"{work}/wh", f"{work}/ck", max_files=1).awaitTermination()
-    alerts = PartitionedTable(spark, f"{work}/wh/run_alerts", "bucket").read().collect()
+    alerts = PartitionedTable(spark, f"{work}/wh/run_alerts", "run_day").read().collect()
     assert len(alerts) == 1
     a = alerts[0]
     assert (a.log_path, a.run_id, a.failed_step, a.exit_code) == (path, "20261001_020000", "1", 2)
