@@ -229,8 +229,10 @@ def advisor_full_run(spark: SparkSession, tables_dir: str, run_id: str | None =
                             i.logs_runs, i.table_snapshots, i.column_snapshots)
 
     def unify_all():
-        staged = spark.read.schema(schemas.QUERY_JOBS).parquet(wh.table("staging_jobs"))
-        stages.write_table(unify.unify_jobs(staged), wh.table("unified_jobs"))
+        # The unified table is built from every landed row, as the unification
+        # job alone would; staging and quarantine are kept as their own tables.
+        landed = read_job_log(spark, f"{wh.root}/landing/job_log")
+        stages.write_table(unify.unify_jobs(landed), wh.table("unified_jobs"))
         t = spark.read.schema(schemas.TABLE_SNAPSHOTS).parquet(wh.table("staging_tables"))
         c = spark.read.schema(schemas.COLUMN_SNAPSHOTS).parquet(wh.table("staging_columns"))
         stages.write_table(unify.unify_catalog(t, c), wh.table("unified_catalog"))
