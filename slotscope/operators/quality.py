@@ -112,13 +112,17 @@ def late_arriving_jobs(jobs: DataFrame, logs_runs: DataFrame) -> DataFrame:
 
 
 def job_log_quality_report(jobs: DataFrame) -> DataFrame:
-    """Row count, nulls and empty values of every job-log column, in one pass."""
+    """Row count, nulls and empty values of every job-log column, in one pass.
+
+    A string is empty when nothing but white space remains; a list is empty
+    when it has no elements.
+    """
     fields = schemas.QUERY_JOBS.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in fields:
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n_null__{f.name}"))
         if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(F.trim(F.col(f.name)) == "").alias(f"n_empty__{f.name}"))
+            aggs.append(F.count_if(F.col(f.name).rlike(r"^\s*$")).alias(f"n_empty__{f.name}"))
         elif isinstance(f.dataType, ArrayType):
             aggs.append(F.count_if(F.size(F.col(f.name)) == 0).alias(f"n_empty__{f.name}"))
         else:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotscope.functions.common import count_where, failed, millis_between, norm_user, sum0, utc_day
+from slotscope.functions.common import count_where, failed, millis_between, norm_user, utc_day
 from slotscope.operators.quantiles import exact_percentiles
 
 

@@ -9,7 +9,6 @@ import math
 from collections import defaultdict
 
 import numpy as np
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import functions as F
 
 from slotscope import schemas
