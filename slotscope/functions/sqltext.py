@@ -23,11 +23,15 @@ LITERAL = r"(?:'[^']*')+"
 # rewrite consumes); each comment becomes a single space.
 LITERAL_OR_COMMENT = r"(?s)(" + LITERAL + r")|--[^\n]*|/\*.*?\*/"
 
-# A whole-word number: digits with an optional fractional part.
-NUMBER = r"\b\d+(?:\.\d+)?\b"
+# White space: tab, newline, form feed, carriage return and space.
+WS = r"[\t\n\f\r ]"
+
+# A whole-word number: digits with an optional fractional part, not touching
+# an ASCII letter, digit or underscore on either side.
+NUMBER = r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?(?![A-Za-z0-9_])"
 
 # A parenthesised list holding only placeholders, commas and white space.
-PLACEHOLDER_LIST = r"\([\s,]*\?[\s,?]*\)"
+PLACEHOLDER_LIST = r"\([\t\n\f\r ,]*\?[\t\n\f\r ,?]*\)"
 
 # An identifier used as a filter: an identifier (the last part of a dotted
 # name) followed, with at most one space around the operator, by a comparison,
@@ -46,7 +50,7 @@ def sql_pattern(query: str | Column) -> Column:
     c = F.lower(c)
     c = F.regexp_replace(c, NUMBER, "?")
     c = F.regexp_replace(c, PLACEHOLDER_LIST, "(?)")
-    c = F.regexp_replace(c, r"\s+", " ")
+    c = F.regexp_replace(c, WS + "+", " ")
     return F.trim(c)
 
 

@@ -24,6 +24,8 @@ CASES = [
     ("select x from t where d = '2026-10-20') -- trailing", "select x from t where d = ?)"),
     ("select f(1, 2) from t", "select f(?) from t"),
     ("select 'naïve café', x1 from t", "select ?, x1 from t"),
+    ("select é1 from t", "select é? from t"),
+    ("select a\x0bb from t", "select a\x0bb from t"),
 ]
 
 
