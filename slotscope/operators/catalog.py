@@ -125,7 +125,7 @@ def table_growth(table_snapshots: DataFrame) -> DataFrame:
 
 
 # Backtick-quoted three-part names directly after FROM or JOIN.
-VIEW_SOURCE = r"(?i)\b(?:from|join)\s+`([^`.]+\.[^`.]+\.[^`.]+)`"
+VIEW_SOURCE = r"(?i)(?<![A-Za-z0-9_])(?:from|join)[\t\n\f\r ]+`([^`.]+\.[^`.]+\.[^`.]+)`"
 
 
 def view_dependencies(table_snapshots: DataFrame) -> DataFrame:

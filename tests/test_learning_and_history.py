@@ -140,3 +140,18 @@ def test_scd_history_matches_brute_force(spark, sf001, odd):
         got = {((r.project_id, r.dataset_id, r.table_name), r.valid_from, r.valid_to)
                for r in catalog.catalog_scd_history(spark, folder).collect()}
         assert got == brute_force_versions(snaps, runs)
+
+
+def test_recommendation_diff_is_consistent(spark, sf001):
+    from slotscope.plans import workload
+    diff = workload.recommendation_diff(spark, sf001).collect()
+    current = {(r.rule, r.subject): r for r in workload.build_recommendations(spark, sf001).collect()}
+    previous = {(r.rule, r.subject): r for r in workload.recommendations_of(
+        workload.inputs_before(spark, sf001, "2026-10-15T00:00:00Z")).collect()}
+    assert len(diff) == len(set(current) | set(previous))
+    for r in diff:
+        key = (r.rule, r.subject)
+        expect = "kept" if key in current and key in previous else ("new" if key in current else "resolved")
+        assert r.change == expect
+        assert r.new_rank == (current[key].rule_rank if key in current else None)
+        assert r.old_impact == (previous[key].impact if key in previous else None)
