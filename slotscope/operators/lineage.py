@@ -205,3 +205,17 @@ def user_similarity(user_tables: DataFrame, min_tables: int = 5, threshold: floa
         F.size(F.array_union("ta", "tb")).alias("_union"))
     return checked.select("user_a", "user_b", (F.col("n_shared") / F.col("_union")).alias("jaccard"),
                           "n_shared").where(F.col("jaccard") >= threshold)
+
+
+def dataset_lineage_edges(edges: DataFrame) -> DataFrame:
+    """Table lineage rolled up to datasets (``project.dataset``), counting the
+    table edges and jobs behind each dataset edge; edges inside one dataset
+    are kept, since they show internal pipelines."""
+    ds = F.regexp_extract("source", r"^([^.]*\.[^.]*)\.", 1)
+    dt_ = F.regexp_extract("target", r"^([^.]*\.[^.]*)\.", 1)
+    return (edges.select(ds.alias("source_dataset"), dt_.alias("target_dataset"), "n_jobs",
+                         "first_job", "last_job")
+            .groupBy("source_dataset", "target_dataset")
+            .agg(F.count(F.lit(1)).alias("n_table_edges"),
+                 F.sum("n_jobs").cast("bigint").alias("n_jobs"),
+                 F.min("first_job").alias("first_job"), F.max("last_job").alias("last_job")))

@@ -205,3 +205,22 @@ def stale_tables(unified: DataFrame, current_tables: DataFrame, as_of, days: int
     return (t.where(F.col("last_read").isNull() | (F.col("last_read") < cutoff))
             .select(*TABLE_KEY, "table_type", "size_bytes", "last_read", "last_write",
                     idle_days.cast("bigint").alias("days_idle")))
+
+
+def table_cost_share(query_jobs: DataFrame) -> DataFrame:
+    """Each QUERY job's bytes and slot time split evenly over the distinct
+    tables it reads, so that per-table totals add up to the workload total
+    (unlike table usage, which credits every table in full)."""
+    refs = query_jobs.select(
+        "job_id", "total_bytes_processed", "total_slot_ms",
+        F.array_distinct(F.filter("referenced_tables", lambda t: t.isNotNull())).alias("ts"))
+    refs = refs.where(F.size("ts") > 0)
+    per = refs.select("total_bytes_processed", "total_slot_ms", F.size("ts").alias("k"),
+                      F.explode("ts").alias("t"))
+    return (per.groupBy(F.col("t.project_id").alias("project_id"),
+                        F.col("t.dataset_id").alias("dataset_id"),
+                        F.col("t.table_id").alias("table_name"))
+            .agg(F.count(F.lit(1)).alias("n_queries"),
+                 F.coalesce(F.sum(F.col("total_bytes_processed") / F.col("k")), F.lit(0.0))
+                 .alias("bytes_share"),
+                 F.coalesce(F.sum(F.col("total_slot_ms") / F.col("k")), F.lit(0.0)).alias("slot_ms_share")))

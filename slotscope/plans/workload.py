@@ -153,3 +153,8 @@ def recommendation_diff(spark: SparkSession, tables_dir: str,
     previous = recommendations_of(inputs_before(spark, tables_dir, cut), min_share)
     current = recommendations_of(Inputs(spark, tables_dir), min_share)
     return rec.recommendation_diff(previous, current)
+
+
+def table_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query cost split evenly over the tables each query reads."""
+    return use.table_cost_share(Inputs(spark, tables_dir).query_jobs)

@@ -231,3 +231,12 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again == {(r.pattern_id, r.job_id) for r in rows}
+
+
+def test_cost_shares_add_up_to_the_workload(spark, odd):
+    from pyspark.sql import functions as F
+    shares = workload.table_cost_share(spark, odd).agg(F.sum("bytes_share")).first()[0]
+    jobs = Inputs(spark, odd).query_jobs.where(
+        F.size(F.filter("referenced_tables", lambda t: t.isNotNull())) > 0)
+    total = jobs.agg(F.sum("total_bytes_processed")).first()[0]
+    assert math.isclose(shares, total, rel_tol=1e-9)
