@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slotscope.operators import patterns as pat
 from slotscope.operators import unify
+from slotscope.session import shared_dir
 from slotscope.sources.tables import read_input
 
 
@@ -22,6 +23,9 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        # Jobs checkpoint into the shared folder; resolve it up front so a
+        # local session without the setting gets a folder of its own.
+        shared_dir(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.tables_dir, name)
