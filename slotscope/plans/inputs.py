@@ -26,6 +26,8 @@ class Inputs:
         # Jobs checkpoint into the shared folder; resolve it up front so a
         # local session without the setting gets a folder of its own.
         shared_dir(spark)
+        # Days and hours of the advisor are UTC calendar boundaries.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.tables_dir, name)
