@@ -31,11 +31,14 @@ def read_only_jobs():
 
 
 @pytest.mark.parametrize("module,name", read_only_jobs())
-def test_plan_has_no_python_udf(spark, sf0001, module, name):
+def test_plan_stays_in_the_jvm_without_pairing_joins(spark, sf0001, module, name):
     fn = getattr(importlib.import_module(f"slotscope.plans.{module}"), name)
     plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert marker not in plan
+    # Every join is an equi-join; no job pairs all rows of two inputs.
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in plan
 
 
 def test_time_range_filter_and_pruning_reach_the_scan(spark, sf0001):
