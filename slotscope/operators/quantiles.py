@@ -12,8 +12,10 @@ rows, so this operator selects ranks by radix refinement instead:
    holding the wanted rank, which fixes the next 16 bits of the answer.
 
 Each pass after the first only reads values whose higher digits match the
-chosen prefix (an equi-join on group and prefix). Values below 2^32 above the
-group minimum need two passes.
+chosen prefix (an equi-join on group and prefix). The target side holds a
+few rows per group; adaptive execution broadcasts it when it is small and
+splits a skewed partition of the value side otherwise. Values below 2^32
+above the group minimum need two passes.
 """
 
 from __future__ import annotations
@@ -40,7 +42,10 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     """Per group: n, min, max and, for each name in ``probs``, the value at
     rank ceil(p * n). Null values are ignored."""
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
+    # The (key, value) pairs are written once; every later step reads them
+    # instead of recomputing the input.
+    vals = df.select(*keys, F.col(value).cast("bigint").alias("_v")).where(
+        F.col("_v").isNotNull()).checkpoint()
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
                                     F.max("_v").alias("_hi")).checkpoint()
     names = list(probs)
@@ -52,10 +57,8 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                              F.lit(0).cast("bigint").alias("_prefix"))
     span = stats.agg(F.max(F.col("_hi") - F.col("_lo"))).first()[0] or 0
     passes = max(1, -(-int(span).bit_length() // DIGIT_BITS))
-    # Every pass reads the offsets again, so they are written once to the
-    # checkpoint folder instead of recomputing the whole input per pass.
     offs = vals.join(stats.select(*keys, "_lo"), keys).select(
-        *keys, (F.col("_v") - F.col("_lo")).alias("_u")).checkpoint()
+        *keys, (F.col("_v") - F.col("_lo")).alias("_u"))
     mask = (1 << DIGIT_BITS) - 1
     for i in reversed(range(passes)):
         shift = i * DIGIT_BITS
