@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "slotscope",
@@ -23,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "slotscope",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
@@ -50,6 +52,21 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it from the shared folder from then on.
+
+    Spark computes a checkpoint twice, once to count and once to write; the
+    blocks kept meanwhile on the executors' disks spare the second time.
+    Spark removes the files when nothing refers to them any more.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        return kept.checkpoint()
+    finally:
+        kept.unpersist()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, below the shared folder."""
     return f"{shared_dir(spark)}/slotscope/{job}/{uuid.uuid4().hex}"
