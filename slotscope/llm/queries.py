@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotscope.llm.lines import clean_lines
+from slotscope.llm.mixing import capped_targets, mix_sources
 from slotscope.llm.near_duplicates import near_duplicates
+from slotscope.llm.repeated_spans import remove_repeats
+from slotscope.llm.shards import assign_shards
+from slotscope.session import saved
+
+WORD = r"[^\x20\x09-\x0D]+"
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARE, MIX_REPEATS = 1.5, 2
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +30,44 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates of every document; the smallest id of each is kept."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns source_size, target and copies.
+
+    Needs doc_id, source and size. Sources in order of their names, null last,
+    weigh 5, 2 and 1 in turn and share 1.5 times all words, each at most twice
+    its own. There are few sources, so their sizes are gathered on the driver.
+    """
+    sizes = {r["source"]: r["words"] for r in docs.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, s in enumerate(names)}
+    targets = capped_targets(sizes, weights, MIX_SHARE * sum(sizes.values()), MIX_REPEATS)
+    known = docs.sparkSession.createDataFrame(
+        [(s, sizes[s], targets[s]) for s in names], "_source string, source_size long, target double")
+    mixed = mix_sources(docs.withColumn("_sources", F.array("source")), "doc_id", "size", "_sources",
+                        targets, MIX_REPEATS).drop("_sources")
+    return mixed.drop("source_size", "target").join(
+        known, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix with weighted sources."""
+    docs = saved(table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    return mix_documents(docs).select("doc_id", "size", "source_size", "target",
+                                      (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier document already has."""
+    return remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Shard and place of every document, and its shard once there is one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"))
+    return assign_shards(docs, "doc_id", shards)

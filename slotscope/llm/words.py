@@ -173,3 +173,10 @@ def repeats(keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     later[order] = same[:-1]
     shared[order] = same[:-1] | same[1:]
     return later, shared
+
+
+def span_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words from each begin up to each end; equal spans have equal hashes."""
+    up, down = _tables(len(words) + 1)
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)])
+    return mix((running[end] - running[begin]) * down[begin] + (end - begin).astype(np.uint64))
