@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from slotscope.llm.lines import clean_lines
 from slotscope.llm.mixing import capped_targets, mix_sources
 from slotscope.llm.near_duplicates import near_duplicates
+from slotscope.llm.nearest import nearest
 from slotscope.llm.repeated_spans import remove_repeats
 from slotscope.llm.shards import assign_shards
+from slotscope.llm.warc import read_archives, write_archives
 from slotscope.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,3 +73,15 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"))
     return assign_shards(docs, "doc_id", shards)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back, with its payload's digest."""
+    files = write_archives(table(spark, tables_dir, "pages"))
+    return read_archives(files, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
