@@ -26,11 +26,11 @@ class Collisions:
     until ``verified`` of a block's vectors, ``least`` at any rate, have been found.
     """
 
-    lines: int = 48
+    lines: int = 96
     share: float = 0.6
-    width: float = 0.02
-    growth: float = 1.3
-    verified: float = 0.04
+    width: float = 0.07
+    growth: float = 1.15
+    verified: float = 0.12
     least: int = 200
     vectors_per_block: int = 16_384
     queries_per_block: int = 4_096
@@ -56,21 +56,22 @@ def search(vectors: np.ndarray, queries: np.ndarray, how: Collisions) -> list[np
     placed = np.take_along_axis(placed, order, axis=1)
     centres = lines @ (queries / np.linalg.norm(queries, axis=1, keepdims=True)).T
     enough = min(len(vectors), max(how.least, int(how.verified * len(vectors))))
-    steps = [how.width * how.growth ** i for i in range(math.ceil(math.log(100 / how.width, how.growth)))]
+    widths = how.width * how.growth ** np.arange(math.ceil(math.log(100 / how.width, how.growth)))
     found = []
-    for q in range(len(queries)):
-        counts = np.zeros(len(vectors), np.int16)
-        low = high = [int(np.searchsorted(placed[i], centres[i, q])) for i in range(how.lines)]
-        for width in steps:
-            lower = [int(np.searchsorted(placed[i], centres[i, q] - width)) for i in range(how.lines)]
-            upper = [int(np.searchsorted(placed[i], centres[i, q] + width, "right")) for i in range(how.lines)]
-            for i in range(how.lines):
-                counts[order[i, lower[i]:low[i]]] += 1
-                counts[order[i, high[i]:upper[i]]] += 1
-            low, high = lower, upper
-            if np.count_nonzero(counts >= how.share * how.lines) >= enough:
-                break
-        found.append(np.flatnonzero(counts >= how.share * how.lines))
+    for first in range(0, len(queries), 256):
+        around = centres[:, first:first + 256, None]
+        low, high = (np.stack([np.searchsorted(line, edge, side) for line, edge in zip(placed, edges)], axis=-1)
+                     .astype(np.int32) for edges, side in ((around - widths, "left"), (around + widths, "right")))
+        for lower, upper in zip(low, high):
+            entered = [row[a:b] for row, a, b in zip(order, lower[0], upper[0])]
+            counts = np.bincount(np.concatenate(entered), minlength=len(vectors))
+            for step in range(1, len(widths)):
+                if np.count_nonzero(counts >= how.share * how.lines) >= enough:
+                    break
+                entered = [row[a:b] for row, a, b in zip(order, lower[step], lower[step - 1])]
+                entered += [row[a:b] for row, a, b in zip(order, upper[step - 1], upper[step])]
+                counts += np.bincount(np.concatenate(entered), minlength=len(vectors))
+            found.append(np.flatnonzero(counts >= how.share * how.lines))
     return found
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from slotscope.llm.lines import clean_lines
 from slotscope.llm.mixing import capped_targets, mix_sources
 from slotscope.llm.near_duplicates import near_duplicates
 from slotscope.llm.nearest import nearest
+from slotscope.llm.pieces import decode, encode
 from slotscope.llm.repeated_spans import remove_repeats
 from slotscope.llm.shards import assign_shards
 from slotscope.llm.warc import read_archives, write_archives
@@ -85,3 +88,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = write_archives(table(spark, tables_dir, "pages"))
     return read_archives(files, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = encode(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+                       decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
