@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.llm.lines import clean_lines
+from slotscope.llm.main_text import main_text
 from slotscope.llm.mixing import capped_targets, mix_sources
 from slotscope.llm.near_duplicates import near_duplicates
 from slotscope.llm.nearest import nearest
@@ -96,3 +97,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = encode(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
                        decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text(table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
