@@ -15,7 +15,8 @@ from slotscope.functions.common import col_
 
 # A single-quoted literal; a doubled quote '' continues it, and a backslash is
 # an ordinary character. An opening quote with no closing quote matches nothing.
-LITERAL = r"(?:'[^']*')+"
+# The possessive quantifiers never go back, so that long literals need no stack.
+LITERAL = r"(?:'[^']*+')++"
 
 # Literals, line comments and block comments, scanned left to right in one
 # pass so that comment markers inside literals and quotes inside comments are

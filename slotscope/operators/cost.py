@@ -164,8 +164,8 @@ def slot_usage_by_hour(unified: DataFrame) -> DataFrame:
              .otherwise(F.col("total_slot_ms").cast("double") * overlap / (F.col("e") - F.col("s"))))
     shares = hours.select("project_id", "reservation_id",
                           F.timestamp_micros(h0).alias("hour_start"), share.alias("share"))
-    return (shares.where(F.col("share") > 0)
-            .groupBy("project_id", "reservation_id", "hour_start")
+    return (shares.groupBy("project_id", "reservation_id", "hour_start")
             .agg(F.sum("share").alias("slot_ms"), F.count(F.lit(1)).alias("n_jobs"))
+            .where(F.col("slot_ms") > 0)
             .select("project_id", "reservation_id", "hour_start", "slot_ms",
                     (F.col("slot_ms") / F.lit(3600000.0)).alias("avg_slots"), "n_jobs"))

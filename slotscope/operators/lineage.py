@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotscope.functions.common import norm_user, table_fqn
+from slotscope.operators.components import connected_components
 
 CHECKPOINT_EVERY = 4
 
@@ -41,7 +42,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     before, so each pair is found at its shortest distance. Cycles end
     because no new pair appears.
     """
-    e = edges.select("source", "target").distinct()
+    e = edges.select("source", "target").distinct().checkpoint()
     known = e.where(F.col("source") != F.col("target")).select(
         F.col("source").alias("ancestor"), F.col("target").alias("descendant"),
         F.lit(1).alias("min_hops")).checkpoint()
@@ -82,8 +83,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
              max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    Power iteration; every ``check_every`` rounds the rank vector is
-    checkpointed and the L1 change of the last round measured. The remaining
+    Power iteration. Each round reads the ranks twice, so each is checkpointed,
+    and every ``check_every`` rounds the L1 change of the last one is measured. The remaining
     error is at most change * d / (1 - d), and iteration stops once that is
     below ``rel_tol`` times the smallest possible rank (1 - d) / N. Ranks sum
     to 1.
@@ -118,10 +119,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
                         .alias("rank")))
 
     rounds = 0
-    while rounds < max_rounds:
+    while True:
+        if rounds >= max_rounds:
+            raise RuntimeError(f"PageRank has not converged after {rounds} rounds")
         for _ in range(check_every - 1):
-            ranks = step(ranks)
-        before = ranks.checkpoint()
+            ranks = step(ranks).checkpoint()
+        before = ranks
         ranks = step(before).checkpoint()
         rounds += check_every
         change = (ranks.join(before.select("table", F.col("rank").alias("old")), "table")
@@ -132,29 +135,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
         "table", "rank", "in_degree", "out_degree")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Smallest node name of each node's component, by min-label propagation.
-
-    ``links`` holds undirected pairs (a, b). Each round every node takes the
-    smallest label among itself and its neighbours; rounds stop when no label
-    changes.
-    """
-    und = (links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-           .distinct().checkpoint())
-    labels = nodes.select(F.col("table").alias("a"), F.col("table").alias("label")).distinct().checkpoint()
-    while True:
-        offers = und.join(labels, "a").select(F.col("b").alias("a"), "label")
-        new = (labels.unionByName(offers).groupBy("a").agg(F.min("label").alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "a").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("a").alias("table"), F.col("label").alias("component"), "component_size")
-
-
 def co_usage_components(query_jobs: DataFrame) -> DataFrame:
     """Connected components of tables read together by one QUERY job.
 
@@ -168,7 +148,11 @@ def co_usage_components(query_jobs: DataFrame) -> DataFrame:
     nodes = names.select(F.explode("ts").alias("table")).distinct()
     hub = names.where(F.size("ts") >= 2).select(F.array_min("ts").alias("a"), "ts")
     links = hub.select("a", F.explode("ts").alias("b")).where(F.col("a") != F.col("b")).distinct()
-    return connected_components(nodes, links)
+    found = connected_components(links.checkpoint())
+    labels = nodes.join(found.withColumnRenamed("node", "table"), "table", "left").select(
+        "table", F.coalesce("component", "table").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("table", "component", "component_size")
 
 
 def user_similarity(user_tables: DataFrame, min_tables: int = 5, threshold: float = 0.5) -> DataFrame:

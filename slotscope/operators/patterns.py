@@ -25,16 +25,6 @@ def with_patterns(query_jobs: DataFrame) -> DataFrame:
     return p.withColumn("pattern_id", pattern_id("pattern"))
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer splits than
-    the cluster has cores (a few large files), so per-row work such as the
-    regex chain runs in parallel. Inputs already split wider pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def patterned_jobs(raw_jobs: DataFrame) -> DataFrame:
     """Unified QUERY jobs with their pattern, from raw job rows.
 
@@ -44,8 +34,7 @@ def patterned_jobs(raw_jobs: DataFrame) -> DataFrame:
     per row. The shuffle of the dedup also carries the pattern, which is
     shorter than the raw text.
     """
-    spread = spread_rows(raw_jobs)
-    unified = unify_jobs(spread.withColumn("pattern", sql_pattern("query")), extra=["pattern"])
+    unified = unify_jobs(raw_jobs.withColumn("pattern", sql_pattern("query")), extra=["pattern"])
     kept = unified.where((F.col("job_type") == "QUERY") & F.col("pattern").isNotNull()
                          & (F.col("pattern") != ""))
     return kept.withColumn("pattern_id", pattern_id("pattern"))

@@ -123,7 +123,8 @@ def peak_concurrency(unified: DataFrame) -> DataFrame:
                                F.col("best.c").alias("c"), (-F.col("best.neg_t")).alias("t"))
                .groupBy("project_id", "day")
                .agg(F.max(F.struct("c", (-F.col("t")).alias("neg_t"))).alias("best")))
-    started = (jobs.groupBy("project_id", utc_day(F.timestamp_micros("s")).alias("day"))
+    started = (unified.where(F.col("start_time").isNotNull())
+               .groupBy("project_id", utc_day("start_time").alias("day"))
                .agg(F.count(F.lit(1)).alias("n_started")))
     return (per_day.join(started, ["project_id", "day"], "left")
             .select("project_id", "day", F.col("best.c").cast("bigint").alias("peak"),

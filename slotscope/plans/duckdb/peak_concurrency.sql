@@ -21,6 +21,6 @@ WITH u AS (
 ), pk AS (SELECT project_id, d, max(conc) AS peak FROM cand JOIN days USING (project_id, d) GROUP BY 1, 2)
 SELECT pk.project_id, CAST(make_timestamp(pk.d * 86400000000) AS DATE) AS day, pk.peak::BIGINT AS peak,
        make_timestamp(min(cand.t)) AS peak_at,
-       (SELECT count(*) FROM j WHERE j.project_id = pk.project_id AND j.s // 86400000000 = pk.d)::BIGINT AS n_started
+       (SELECT count(*) FROM u WHERE u.project_id = pk.project_id AND epoch_us(u.start_time) // 86400000000 = pk.d)::BIGINT AS n_started
 FROM pk JOIN cand ON cand.project_id = pk.project_id AND cand.d = pk.d AND cand.conc = pk.peak
 GROUP BY pk.project_id, pk.d, pk.peak

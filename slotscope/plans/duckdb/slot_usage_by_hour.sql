@@ -15,4 +15,4 @@ WITH u AS (
 )
 SELECT project_id, reservation_id, make_timestamp(h * 3600000000) AS hour_start, sum(share) AS slot_ms,
        sum(share) / 3600000.0 AS avg_slots, count(*)::BIGINT AS n_jobs
-FROM x WHERE share > 0 GROUP BY 1, 2, 3
+FROM x GROUP BY 1, 2, 3 HAVING sum(share) > 0

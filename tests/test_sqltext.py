@@ -64,3 +64,8 @@ def test_pattern_plan_has_no_python(spark):
     df = spark.createDataFrame([("select 1",)], "q string").select(sql_pattern(F.col("q")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_long_literal_with_doubled_quotes(spark):
+    rows = spark.createDataFrame([("SELECT '" + "''" * 20_000 + "' AS x",)], "query string")
+    assert rows.select(sql_pattern("query")).first()[0] == "select ? as x"
