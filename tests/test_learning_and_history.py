@@ -45,10 +45,10 @@ def test_slot_forecast_is_the_same_weekday_mean(spark, sf001):
         first = min(d for q, d in daily if q == p)
         for r in (g for g in got if g.project_id == p):
             assert last < r.day <= last + dt.timedelta(days=14)
-            same = [last - dt.timedelta(days=k) for k in range(28)
-                    if (last - dt.timedelta(days=k)).weekday() == r.day.weekday()
-                    and last - dt.timedelta(days=k) >= first]
-            expect = np.mean([daily.get((p, d), 0) for d in same]) if same else 0.0
+            same = [k for k in range((last - first).days + 1)
+                    if (last - dt.timedelta(days=k)).weekday() == r.day.weekday()]
+            expect = np.average([daily.get((p, last - dt.timedelta(days=k)), 0) for k in same],
+                                weights=[0.5 ** (k / 28) for k in same]) if same else 0.0
             assert math.isclose(r.forecast_slot_ms, expect, rel_tol=1e-9, abs_tol=1e-6)
 
 
