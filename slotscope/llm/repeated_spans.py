@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotscope.llm import words as W
+from slotscope.session import saved
 
 CLOSING = np.zeros(256, bool)
 CLOSING[list(b".!?")] = True
@@ -117,9 +118,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.drop(count)
     found = sentence_runs(docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("id"), F.col(text).alias("text")), min_words)
-    repeated = found.groupBy("hash").agg(
+    # Saved, so that the join shuffles both sides anew and can split the runs of a very common hash.
+    repeated = saved(found.groupBy("hash").agg(
         F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last")
-    ).where("first != last").select("hash", "first")
+    ).where("first != last").select("hash", "first"))
     spans = found.join(repeated, "hash").where(F.struct("id", "start") != F.col("first")) \
         .groupBy(F.col("id").alias("_span_id")) \
         .agg(F.collect_set(F.struct("hash", "start", "stop")).alias("_spans"))
