@@ -108,7 +108,8 @@ def mix_sources(docs: DataFrame, doc_id: str, size: str, sources: str, quotas: d
     only on ids, sizes, quotas and ``seed``. Rows that share an id are taken or
     left together. Rows without words or sources have no copies. All rows and
     columns stay; a column already named ``copies`` is replaced. The
-    combinations of sources are gathered on the driver, at most MAX_PATTERNS.
+    combinations of sources are gathered on the driver and broadcast, at most
+    MAX_PATTERNS.
     """
     docs = docs.drop(copies)
     names = F.array_sort(F.array_distinct(F.col(sources)))
@@ -128,7 +129,7 @@ def mix_sources(docs: DataFrame, doc_id: str, size: str, sources: str, quotas: d
                take[tuple(r["s"])] // max(1, r["words"]), take[tuple(r["s"])] % max(1, r["words"])) for r in found]
     spark = docs.sparkSession
     shares = spark.createDataFrame(shares, "_pattern string, _parts long, _whole long, _rest long")
-    parted = keyed.join(shares, "_pattern", "left").withColumn(
+    parted = keyed.join(F.broadcast(shares), "_pattern", "left").withColumn(
         "_part", F.pmod(F.xxhash64(F.lit("part"), "_order"), "_parts"))
 
     sums = parted.where("_rest > 0").groupBy("_pattern", "_part", "_rest").agg(F.sum("_size").alias("words"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotscope.llm.lines import clean_lines
 from slotscope.llm.main_text import main_text
-from slotscope.llm.mixing import capped_targets, mix_sources
+from slotscope.llm.mixing import MAX_PATTERNS, capped_targets, mix_sources
 from slotscope.llm.near_duplicates import near_duplicates
 from slotscope.llm.nearest import nearest
 from slotscope.llm.pieces import decode, encode
@@ -43,9 +43,12 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     Needs doc_id, source and size. Sources in order of their names, null last,
     weigh 5, 2 and 1 in turn and share 1.5 times all words, each at most twice
-    its own. There are few sources, so their sizes are gathered on the driver.
+    its own. The sizes of the sources, at most MAX_PATTERNS, are gathered on the driver.
     """
-    sizes = {r["source"]: r["words"] for r in docs.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    words = docs.groupBy("source").agg(F.sum("size").alias("words"))
+    sizes = {r["source"]: r["words"] for r in words.limit(MAX_PATTERNS + 1).collect()}
+    if len(sizes) > MAX_PATTERNS:
+        raise ValueError(f"documents have over {MAX_PATTERNS} sources")
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weights = {s: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, s in enumerate(names)}
     targets = capped_targets(sizes, weights, MIX_SHARE * sum(sizes.values()), MIX_REPEATS)
@@ -54,7 +57,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     mixed = mix_sources(docs.withColumn("_sources", F.array("source")), "doc_id", "size", "_sources",
                         targets, MIX_REPEATS).drop("_sources")
     return mixed.drop("source_size", "target").join(
-        known, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+        F.broadcast(known), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
