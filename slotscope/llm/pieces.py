@@ -32,6 +32,8 @@ from slotscope.llm.words import text_slices
 UNIT = re.compile(" +[^ ]*")
 #: Distinct units that a worker remembers.
 CACHE_UNITS = 200_000
+#: Ids that a worker decodes at a time, since each takes about 40 bytes as a Python number.
+DECODED_IDS = 200_000
 NEVER = -np.inf
 CHUNK = pa.schema([("key", pa.string()), ("no", pa.int32()), ("text", pa.string()), ("lo", pa.int32()),
                    ("hi", pa.int32())])
@@ -245,9 +247,11 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.pandas_udf("string")
     def text(lists: pd.Series) -> pd.Series:
-        known = lists.notna()
-        result = pd.Series([None] * len(lists), dtype=object)
-        result[known.to_numpy()] = encoder(model).model.decode([x.tolist() for x in lists[known]], num_threads=1)
-        return result
+        known = np.flatnonzero(lists.notna())
+        result = np.full(len(lists), None, object)
+        ends = np.cumsum([len(lists.iat[i]) for i in known], dtype=np.int64)
+        for part in np.split(known, np.flatnonzero(np.diff(ends // DECODED_IDS)) + 1):
+            result[part] = encoder(model).model.decode([lists.iat[i].tolist() for i in part], num_threads=1)
+        return pd.Series(result)
 
     return text(ids)
