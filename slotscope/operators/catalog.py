@@ -57,7 +57,7 @@ def catalog_scd_history(table_snapshots: DataFrame) -> DataFrame:
     run list is one row per weekly catalog run.
     """
     runs = table_snapshots.groupBy("snapshot_run_id").agg(F.min("snapshot_time").alias("_run_time"))
-    run_order = Window.orderBy("_run_time", "snapshot_run_id")
+    run_order = Window.orderBy("snapshot_run_id")
     runs = (runs.withColumn("_run_no", F.row_number().over(run_order))
             .withColumn("_next_run_time", F.lead("_run_time").over(run_order)))
     snaps = (table_snapshots.dropDuplicates(SNAP_KEY)

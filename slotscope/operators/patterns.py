@@ -26,7 +26,16 @@ def with_patterns(query_jobs: DataFrame) -> DataFrame:
 
 
 def patterned_jobs(raw_jobs: DataFrame) -> DataFrame:
-    """Unified QUERY jobs with their pattern, from raw job rows.
+    """Unified QUERY jobs that have a pattern, from raw job rows."""
+    return having_pattern(normalised_jobs(raw_jobs))
+
+
+def having_pattern(query_jobs: DataFrame) -> DataFrame:
+    return query_jobs.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
+
+
+def normalised_jobs(raw_jobs: DataFrame) -> DataFrame:
+    """All unified QUERY jobs with their pattern, null or empty where there is none.
 
     The text is normalised before the newest row per job is chosen. Filters
     on the pattern then stay above the dedup window, so Catalyst cannot push
@@ -35,9 +44,7 @@ def patterned_jobs(raw_jobs: DataFrame) -> DataFrame:
     shorter than the raw text.
     """
     unified = unify_jobs(raw_jobs.withColumn("pattern", sql_pattern("query")), extra=["pattern"])
-    kept = unified.where((F.col("job_type") == "QUERY") & F.col("pattern").isNotNull()
-                         & (F.col("pattern") != ""))
-    return kept.withColumn("pattern_id", pattern_id("pattern"))
+    return unified.where(F.col("job_type") == "QUERY").withColumn("pattern_id", pattern_id("pattern"))
 
 
 def query_patterns(patterned: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotscope.operators import quality as q
+from slotscope.plans import stages
 from slotscope.plans.inputs import Inputs
 
 
-def quarantine_invalid_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_invalid_jobs(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the table invalid_jobs: job rows that fail a check, once per reason."""
     i = Inputs(spark, tables_dir)
-    return q.quarantine_invalid_jobs(i.jobs, i.logs_runs)
+    return stages.store(q.quarantine_invalid_jobs(i.jobs, i.logs_runs), "invalid_jobs", warehouse)
 
 
 def duplicate_job_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

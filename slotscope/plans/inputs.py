@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotscope.operators import patterns as pat
 from slotscope.operators import unify
-from slotscope.session import shared_dir
+from slotscope.session import saved, shared_dir
 from slotscope.sources.tables import read_input
 
 
@@ -51,15 +51,20 @@ class Inputs:
         return pat.patterned_jobs(self.jobs)
 
     @cached_property
-    def patterned_once(self) -> DataFrame:
-        """The patterned jobs' analysis columns, computed once and written to
-        the checkpoint folder, for jobs that read them several times; the
-        regex chain then runs once per job."""
-        return self.patterned.select(
+    def query_jobs_once(self) -> DataFrame:
+        """The unified QUERY jobs' analysis columns and patterns, computed once
+        and written to the checkpoint folder, for jobs that read them several
+        times; the log is then scanned once and the regex chain runs once."""
+        return saved(pat.normalised_jobs(self.jobs).select(
             "job_id", "pattern_id", "pattern", "user_email", "creation_time", "start_time",
             "end_time", "state", "statement_type", "priority", "error_result", "cache_hit",
             "total_bytes_processed", "total_bytes_billed", "total_slot_ms",
-            "referenced_tables", "destination_table").checkpoint()
+            "referenced_tables", "destination_table"))
+
+    @cached_property
+    def patterned_once(self) -> DataFrame:
+        """Those of ``query_jobs_once`` that have a pattern."""
+        return pat.having_pattern(self.query_jobs_once)
 
     @cached_property
     def patterns(self) -> DataFrame:

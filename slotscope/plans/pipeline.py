@@ -202,7 +202,7 @@ def advisor_full_run(spark: SparkSession, tables_dir: str, run_id: str | None =
                      stop_after: int | None = None) -> DataFrame:
     """Run every stage once for run ``run_id`` and return the recommendations.
 
-    Each finished stage leaves a marker; a restart with the same run id and
+    Each finished stage leaves a marker with the seconds it took; a restart with the same run id and
     warehouse resumes at the first unfinished stage. ``stop_after`` ends the
     run after that many stages (to exercise a restart). The run's log, with
     one timing line per stage and a status line, is written to
@@ -222,6 +222,8 @@ def advisor_full_run(spark: SparkSession, tables_dir: str, run_id: str | None =
         stages.extract_jobs(spark, wh, i.jobs, run_id, s, e)
         catalog_run = i.table_snapshots.agg(F.max("snapshot_run_id")).first()[0]
         stages.extract_catalog(spark, wh, i.table_snapshots, i.column_snapshots, catalog_run)
+        stages.archive_jobs(spark, wh)
+        stages.archive_catalog(spark, wh)
 
     def load():
         land_job_log(i.jobs, f"{wh.root}/landing/job_log")
@@ -255,7 +257,9 @@ def advisor_full_run(spark: SparkSession, tables_dir: str, run_id: str | None =
         marker = f"{markers}/{step:02d}.done"
         log.log("INFO", f"STEP {step} of {n}: {title}")
         if landing.path_exists(spark, marker):
-            log.log("INFO", f"Step {step} already finished, skipped")
+            seconds = landing.read_text_file(spark, marker).strip()
+            log.log("INFO", "Finished in an earlier attempt, skipped")
+            log.log("INFO", f"Step {step} completed in {seconds} seconds")
             continue
         if stop_after is not None and step > stop_after:
             status_line = None
@@ -269,8 +273,9 @@ def advisor_full_run(spark: SparkSession, tables_dir: str, run_id: str | None =
             log.log("ERROR", f"Status: FAILURE - Pipeline failed at step {step}")
             landing.write_text_file(spark, f"{wh.root}/logs/pipeline_execution_{run_id}.log", log.text())
             raise RuntimeError(f"advisor run {run_id} failed at step {step}: {title}") from exc
-        log.log("INFO", f"Step {step} completed in {int(time.time() - began)} seconds")
-        landing.write_text_file(spark, marker, title + "\n")
+        seconds = int(time.time() - began)
+        log.log("INFO", f"Step {step} completed in {seconds} seconds")
+        landing.write_text_file(spark, marker, f"{seconds}\n")
     if status_line:
         log.log("INFO", status_line)
     landing.write_text_file(spark, f"{wh.root}/logs/pipeline_execution_{run_id}.log", log.text())

@@ -20,6 +20,7 @@ from slotscope.functions.sqltext import pattern_id, sql_pattern
 from slotscope.operators import patterns as pat
 from slotscope.operators import quality, recommend, unify, usage
 from slotscope.operators.catalog import SNAP_KEY
+from slotscope.session import new_work_dir
 from slotscope.sources import landing
 
 SCRIPTS_DIR = Path(__file__).parent / "scripts"
@@ -50,7 +51,13 @@ class Warehouse:
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return a reader of it."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store(df: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the table ``name`` of a warehouse folder with ``df`` and return a
+    reader of it. Without a warehouse the table gets a fresh folder."""
+    return write_table(df, Warehouse(warehouse or new_work_dir(df.sparkSession, name)).table(name))
 
 
 # ---- extraction -----------------------------------------------------------
@@ -65,19 +72,27 @@ def extract_job_window(jobs: DataFrame, start, end) -> DataFrame:
 def extract_jobs(spark: SparkSession, wh: Warehouse, jobs: DataFrame, run_id: str,
                  start, end) -> DataFrame:
     """Archive the earlier landing, then land the window's jobs as run ``run_id``."""
-    landing.archive_extracts(spark, wh.landing_jobs, wh.history_jobs, schemas.JOB_EXTRACT)
+    archive_jobs(spark, wh)
     extract = extract_job_window(jobs, start, end)
     landing.land_extract(extract, wh.landing_jobs, run_id)
     return landing.read_landed(spark, wh.landing_jobs, schemas.JOB_EXTRACT, run_id)
 
 
+def archive_jobs(spark: SparkSession, wh: Warehouse) -> None:
+    landing.archive_extracts(spark, wh.landing_jobs, wh.history_jobs, schemas.JOB_EXTRACT)
+
+
+def archive_catalog(spark: SparkSession, wh: Warehouse) -> None:
+    for kind, schema in (("tables", schemas.TABLE_SNAPSHOTS), ("columns", schemas.COLUMN_SNAPSHOTS)):
+        landing.archive_extracts(spark, f"{wh.landing_catalog}/{kind}",
+                                 f"{wh.history_catalog}/{kind}", schema)
+
+
 def extract_catalog(spark: SparkSession, wh: Warehouse, table_snapshots: DataFrame,
                     column_snapshots: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
     """Archive the earlier catalog landing, then land catalog run ``run_id``'s
     table and column rows, each de-duplicated."""
-    for kind, schema in (("tables", schemas.TABLE_SNAPSHOTS), ("columns", schemas.COLUMN_SNAPSHOTS)):
-        landing.archive_extracts(spark, f"{wh.landing_catalog}/{kind}",
-                                 f"{wh.history_catalog}/{kind}", schema)
+    archive_catalog(spark, wh)
     tables = table_snapshots.where(F.col("snapshot_run_id") == run_id).dropDuplicates(SNAP_KEY)
     cols = column_snapshots.where(F.col("snapshot_run_id") == run_id).dropDuplicates(
         SNAP_KEY + ["column_name"])

@@ -9,18 +9,20 @@ from slotscope.operators import patterns as pat
 from slotscope.operators import recommend as rec
 from slotscope.operators import unify
 from slotscope.operators import usage as use
+from slotscope.plans import stages
 from slotscope.plans.inputs import Inputs
+from slotscope.session import new_work_dir, saved
 
 
-def unify_job_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per job, the newest extraction winning."""
-    return Inputs(spark, tables_dir).unified
+def unify_job_batches(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the table unified_jobs: one row per job, the newest extraction winning."""
+    return stages.store(Inputs(spark, tables_dir).unified, "unified_jobs", warehouse)
 
 
-def unify_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest catalog run's tables joined with their columns."""
+def unify_catalog(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the table unified_catalog: the latest catalog run's tables joined with their columns."""
     i = Inputs(spark, tables_dir)
-    return unify.unify_catalog(i.table_snapshots, i.column_snapshots)
+    return stages.store(unify.unify_catalog(i.table_snapshots, i.column_snapshots), "unified_catalog", warehouse)
 
 
 def query_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,15 +43,14 @@ def filter_column_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_recommendations(spark: SparkSession, tables_dir: str,
-                          min_share: float = 0.01) -> DataFrame:
-    """Ranked repeated-query, unused-table and filter-column recommendations."""
-    i = Inputs(spark, tables_dir)
-    return recommendations_of(i, min_share)
+                          min_share: float = 0.01, warehouse: str | None = None) -> DataFrame:
+    """Write the table recommendations: ranked repeated queries, unused tables and filter columns."""
+    return stages.store(recommendations_of(Inputs(spark, tables_dir), min_share), "recommendations", warehouse)
 
 
 def recommendations_of(i: Inputs, min_share: float = 0.01) -> DataFrame:
     patterned = i.patterned_once
-    usage = use.table_usage(i.query_jobs, i.current_tables)
+    usage = use.table_usage(i.query_jobs_once, i.current_tables)
     filters = use.filter_column_usage(patterned, i.current_columns)
     return rec.build_recommendations(pat.query_patterns(patterned), usage, filters,
                                      i.current_tables, min_share)
@@ -68,7 +69,7 @@ def new_patterns_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_expensive_patterns(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return pat.top_expensive_patterns(Inputs(spark, tables_dir).patterns, k)
+    return pat.top_expensive_patterns(saved(Inputs(spark, tables_dir).patterns), k)
 
 
 def cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +125,6 @@ def stale_tables(spark: SparkSession, tables_dir: str, as_of=None, days: int = 3
 def analyze_workload(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the pattern, table-usage and filter-usage tables from one set of
     unified jobs and return the pattern rows."""
-    from slotscope.plans import stages
-    from slotscope.session import new_work_dir
-
     i = Inputs(spark, tables_dir)
     wh = stages.Warehouse(warehouse or new_work_dir(spark, "analyze_workload"))
     unified = stages.write_table(i.unified, wh.table("unified_jobs"))

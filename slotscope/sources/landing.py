@@ -24,17 +24,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_parquet(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one Parquet file below it."""
-    if not path_exists(spark, path):
-        return False
-    fs, p = _fs_path(spark, path)
+def newest_files(spark: SparkSession, root: str) -> dict[str, int]:
+    """Modification time of the newest Parquet file of each run folder below ``root``."""
+    if not path_exists(spark, root):
+        return {}
+    fs, p = _fs_path(spark, root)
+    newest: dict[str, int] = {}
     files = fs.listFiles(p, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if name.endswith(".parquet"):
-            return True
-    return False
+        file = files.next()
+        folder = file.getPath().getParent().getName()
+        if folder.startswith("run_id=") and file.getPath().getName().endswith(".parquet"):
+            run = folder.removeprefix("run_id=")
+            newest[run] = max(newest.get(run, 0), file.getModificationTime())
+    return newest
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file written by :func:`write_text_file`."""
+    return spark.read.text(path, wholetext=True).first()[0]
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
@@ -81,16 +89,18 @@ def scan_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def archive_extracts(spark: SparkSession, landing_root: str, history_root: str,
                      schema: StructType) -> bool:
-    """Copy every landed run into history, one partition per run.
+    """Copy landed runs that are new or changed into history, one partition per run.
 
     The landing is copied, never moved, so it is replaced only after the copy
     succeeded. Archiving a run again rewrites only that run's partition with
     the same rows. A missing or empty landing is a successful no-op.
     Returns whether anything was archived.
     """
-    if not has_parquet(spark, landing_root):
+    archived = newest_files(spark, history_root)
+    changed = [run for run, time in newest_files(spark, landing_root).items() if time >= archived.get(run, 0)]
+    if not changed:
         return False
-    landed = read_landed(spark, landing_root, schema)
+    landed = read_landed(spark, landing_root, schema).where(F.col("run_id").isin(changed))
     cols = [f.name for f in schema.fields if f.name != "run_id"]
     (landed.select(*cols, "run_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(history_root))

@@ -11,6 +11,9 @@ import pytest
 
 import slotscope
 import slotscope.plans
+from slotscope.operators import catalog, quality, runlog, unify
+from slotscope.plans.inputs import Inputs
+from slotscope.plans.workload import recommendations_of
 
 # Jobs whose plans can be built without writing anything.
 READ_ONLY_MODULES = ["workload", "costs", "checks", "catalog", "runs"]
@@ -25,7 +28,7 @@ def read_only_jobs():
             params = list(sig)
             rest_defaulted = all(p.default is not inspect.Parameter.empty for p in list(sig.values())[2:])
             if fn.__module__ == mod.__name__ and params[:2] == ["spark", "tables_dir"] \
-                    and rest_defaulted and fn_name != "analyze_workload":
+                    and rest_defaulted and "warehouse" not in sig:
                 out.append((name, fn_name))
     return out
 
@@ -33,7 +36,21 @@ def read_only_jobs():
 @pytest.mark.parametrize("module,name", read_only_jobs())
 def test_plan_stays_in_the_jvm_without_pairing_joins(spark, sf0001, module, name):
     fn = getattr(importlib.import_module(f"slotscope.plans.{module}"), name)
-    plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    check_plan(fn(spark, sf0001))
+
+
+def test_plans_of_written_tables_stay_in_the_jvm(spark, sf0001):
+    i = Inputs(spark, sf0001)
+    lines = i.table("run_log_lines")
+    for rows in (i.unified, unify.unify_catalog(i.table_snapshots, i.column_snapshots),
+                 quality.quarantine_invalid_jobs(i.jobs, i.logs_runs), recommendations_of(i),
+                 runlog.summarize_runs(runlog.parse_run_log(lines)), runlog.run_log_quarantine(lines),
+                 catalog.catalog_scd_history(i.table_snapshots)):
+        check_plan(rows)
+
+
+def check_plan(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert marker not in plan
     # Every join is an equi-join; no job pairs all rows of two inputs.
@@ -51,8 +68,7 @@ def test_time_range_filter_and_pruning_reach_the_scan(spark, sf0001):
 
 
 def test_unify_dedups_before_the_shuffle(spark, sf0001):
-    from slotscope.plans import workload
-    plan = workload.unify_job_batches(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = Inputs(spark, sf0001).unified._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from frames import assert_same, spark_rows
 from slotscope import schemas
 from slotscope.operators import quality, runlog
-from slotscope.plans import checks, pipeline, stages, workload
+from slotscope.plans import catalog, checks, pipeline, runs, stages, workload
 from slotscope.plans.inputs import Inputs
 from slotscope.sources import landing
 
@@ -37,6 +38,50 @@ def test_archiving_a_missing_landing_is_a_noop(spark):
     assert not landing.path_exists(spark, f"{root}/history")
 
 
+def test_only_changed_runs_are_archived_again(spark, sf0001):
+    root = fresh("changed")
+    jobs = Inputs(spark, sf0001).jobs.select(*schemas.JOB_COLUMNS).limit(5)
+    for run in ("20260901_000000", "20260902_000000"):
+        landing.land_extract(jobs, f"{root}/landing", run)
+    time.sleep(0.01)
+    assert landing.archive_extracts(spark, f"{root}/landing", f"{root}/history", schemas.JOB_EXTRACT)
+    before = landing.newest_files(spark, f"{root}/history")
+    assert not landing.archive_extracts(spark, f"{root}/landing", f"{root}/history", schemas.JOB_EXTRACT)
+    time.sleep(0.01)
+    landing.land_extract(jobs, f"{root}/landing", "20260902_000000")
+    assert landing.archive_extracts(spark, f"{root}/landing", f"{root}/history", schemas.JOB_EXTRACT)
+    after = landing.newest_files(spark, f"{root}/history")
+    assert after["20260901_000000"] == before["20260901_000000"]
+    assert after["20260902_000000"] > before["20260902_000000"]
+
+
+@pytest.mark.parametrize("job,tables", [
+    (workload.unify_job_batches, ["unified_jobs"]), (workload.unify_catalog, ["unified_catalog"]),
+    (workload.build_recommendations, ["recommendations"]), (checks.quarantine_invalid_jobs, ["invalid_jobs"]),
+    (runs.parse_run_log, ["run_log"]), (runs.summarize_advisor_runs, ["run_log", "run_summaries"]),
+    (runs.run_log_quarantine, ["unparsed_log_lines"]), (catalog.catalog_scd_history, ["catalog_history"])])
+def test_jobs_write_their_tables_and_replace_them(spark, odd, job, tables):
+    root = fresh("tables")
+    counts = []
+    for _ in range(2):
+        returned = job(spark, odd, warehouse=root)
+        counts.append([spark.read.parquet(f"{root}/tables/{t}").count() for t in tables])
+        assert returned.count() == counts[-1][-1] > 0
+    assert counts[0] == counts[1]
+
+
+def test_history_is_extended_by_later_runs(spark, sf0001):
+    snapshots = Inputs(spark, sf0001).table_snapshots
+    latest = snapshots.agg(F.max("snapshot_run_id")).first()[0]
+    root, parts = fresh("history"), fresh("parts")
+    for name, part in (("early", F.col("snapshot_run_id") < latest), ("late", F.col("snapshot_run_id") == latest)):
+        snapshots.where(part).write.parquet(f"{parts}/{name}/table_snapshots.parquet")
+        extended = catalog.catalog_scd_history(spark, f"{parts}/{name}", warehouse=root)
+    whole = catalog.catalog_scd_history(spark, sf0001)
+    cols = ["project_id", "dataset_id", "table_name", "valid_from", "valid_to"]
+    assert_same(spark_rows(extended, cols), spark_rows(whole, cols))
+
+
 def test_landing_a_run_replaces_only_that_run(spark, sf0001):
     jobs = Inputs(spark, sf0001).jobs
     runs = [r[0] for r in jobs.select("extract_run_id").distinct().orderBy("extract_run_id").limit(2).collect()]
@@ -127,4 +172,7 @@ def test_full_run_resumes_and_matches_single_stages(spark, sf0001):
     assert summary.status == "SUCCESS"
     assert summary.run_id == "20261101_000000"
     again = pipeline.advisor_full_run(spark, sf0001, run_id="20261101_000000", warehouse=wh)
+    repeated = spark.read.text(f"{wh}/logs/pipeline_execution_20261101_000000.log")
+    assert repeated.where(F.col("value").rlike(r"Step \d completed in \d+ seconds$")).count() == 5
+    assert [r.run_id for r in spark.read.parquet(f"{wh}/history/jobs").select("run_id").distinct().collect()]
     assert_same(spark_rows(again, cols), spark_rows(done, cols))
