@@ -85,25 +85,43 @@ def test_anomalies_match_direct_computation(spark, sf001):
 
 def test_column_lineage_on_hand_built_jobs(spark):
     # Job rows and catalog columns made up for the test.
-    ref = {"project_id": "p", "dataset_id": "d", "table_id": "src"}
-    dest = {"project_id": "p", "dataset_id": "d", "table_id": "dst"}
-    t = dt.datetime(2026, 10, 1)
-
-    def row(job_id, text):
-        return (job_id, "20261001_000000", t, "p", "u@x", t, t, t, "QUERY", "INSERT", "BATCH", "DONE",
-                None, text, 1, 1, 1, None, None, None, [ref], dest, None)
-
-    jobs = spark.createDataFrame([
-        row("j1", "INSERT INTO `p.d.dst` (a, total) SELECT x, SUM(y) FROM `p.d.src` GROUP BY x"),
-        row("j2", "CREATE OR REPLACE TABLE `p.d.dst` AS SELECT x AS a, max(y) AS total, 'k' AS tag "
-                  "FROM `p.d.src`"),
-    ], schemas.QUERY_JOBS)
     from slotscope.operators.patterns import patterned_jobs
-    cols = spark.createDataFrame([("p", "d", "src", "x"), ("p", "d", "src", "Y")],
-                                 "project_id string, dataset_id string, table_name string, column_name string")
-    got = {(r.target_column, r.source_column, r.n_jobs)
-           for r in columns.column_lineage(patterned_jobs(jobs), cols).collect()}
-    assert got == {("a", "x", 2), ("total", "Y", 2)}
+    both = {("a", "x"), ("total", "Y")}
+    cases = [
+        ("INSERT INTO `p.d.dst` (a, total) SELECT x, SUM(y) FROM `p.d.src` GROUP BY x", both),
+        ("CREATE OR REPLACE TABLE `p.d.dst` AS SELECT x AS a, max(y) AS total, 'k' AS tag FROM `p.d.src`", both),
+        ("INSERT INTO p.d.dst SELECT EXTRACT(DAY FROM x), COALESCE(y, ROUND(y, 2)) FROM p.d.src", both),
+        ("INSERT INTO p.d.dst (a, total) SELECT x, 1 FROM p.d.src UNION ALL SELECT 2, f(g(1, y), 3) FROM p.d.src", both),
+        ("INSERT INTO p.d.dst SELECT * FROM p.d.src", {("x", "x"), ("y", "Y")}),
+        ("INSERT INTO p.d.dst SELECT * EXCEPT (x) FROM p.d.src", {("y", "Y")}),
+        ("INSERT INTO p.d.dst (a) (SELECT x FROM p.d.src)", {("a", "x")}),
+        ("CREATE TABLE p.d.dst AS (WITH s AS (SELECT 1 FROM p.d.src) SELECT x AS a FROM s)", {("a", "x")}),
+        ("CREATE TABLE p.d.dst AS WITH s AS (SELECT y FROM p.d.src) SELECT x AS `a` FROM (SELECT * FROM s)",
+         {("a", "x")}),
+        ("CREATE TABLE p.d.dst AS (SELECT x AS a FROM p.d.src)", {("a", "x")}),
+        ("CREATE TABLE p.d.dst AS (SELECT x AS a, (SELECT MAX(y) FROM p.d.src) AS total FROM p.d.src)", both),
+        ("UPDATE p.d.dst SET a = s.x, total = IF(s.y > 1, s.y, 0) FROM p.d.src s WHERE s.x = 3", both),
+        ("MERGE p.d.dst T USING p.d.src S ON T.a = S.x WHEN MATCHED THEN UPDATE SET T.total = "
+         "CASE WHEN S.y > 0 THEN S.y END WHEN NOT MATCHED THEN INSERT (a, total) VALUES (S.x, MAX(S.y, 0))", both),
+        ("MERGE p.d.dst T USING p.d.src S ON T.a = S.x WHEN NOT MATCHED THEN INSERT ROW", {("x", "x"), ("y", "Y")}),
+        ("INSERT INTO p.d.dst VALUES (1, 2)", set()),
+    ]
+    t = dt.datetime(2026, 10, 1)
+    ref = {"project_id": "p", "dataset_id": "d", "table_id": "src"}
+    jobs = spark.createDataFrame(
+        [(f"j{i}", "20261001_000000", t, "p", "u@x", t, t, t, "QUERY", "INSERT", "BATCH", "DONE", None, text,
+          1, 1, 1, None, None, None, [ref], ref | {"table_id": f"dst{i}"}, None) for i, (text, _) in enumerate(cases)],
+        schemas.QUERY_JOBS)
+    cols = spark.createDataFrame(
+        [("p", "d", "src", "x", 1), ("p", "d", "src", "Y", 2)]
+        + [("p", "d", f"dst{i}", name, at) for i in range(len(cases)) for at, name in ((1, "a"), (2, "total"))],
+        "project_id string, dataset_id string, table_name string, column_name string, ordinal_position int")
+    got = defaultdict(set)
+    for r in columns.column_lineage(patterned_jobs(jobs), cols).collect():
+        assert (r.source_table, r.n_jobs, r.last_job) == ("p.d.src", 1, t)
+        got[r.target_table].add((r.target_column, r.source_column))
+    for i, (text, expected) in enumerate(cases):
+        assert got[f"p.d.dst{i}"] == expected, text
 
 
 def brute_force_versions(rows, runs):
