@@ -49,8 +49,7 @@ def job_log_time_range(spark: SparkSession, tables_dir: str, start=None, end=Non
 def land_job_log(jobs: DataFrame, root: str) -> None:
     """Land raw job rows as one extract per extract_run_id, replacing only
     the runs present in ``jobs``."""
-    (jobs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("extract_run_id").parquet(root))
+    landing.write_partitioned(jobs, root, "extract_run_id")
 
 
 def read_job_log(spark: SparkSession, root: str) -> DataFrame:
@@ -91,9 +90,7 @@ def archive_landed_extracts(spark: SparkSession, tables_dir: str,
     count the archived rows and jobs per run."""
     wh = stages.Warehouse(warehouse or new_work_dir(spark, "archive_landed_extracts"))
     jobs = Inputs(spark, tables_dir).jobs
-    landed = jobs.withColumnRenamed("extract_run_id", "run_id")
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(wh.landing_jobs))
+    landing.write_partitioned(jobs.withColumnRenamed("extract_run_id", "run_id"), wh.landing_jobs, "run_id")
     history_schema = schemas.StructType([f for f in schemas.QUERY_JOBS.fields
                                          if f.name != "extract_run_id"])
     for _ in range(2):
@@ -137,9 +134,9 @@ def _derby_url(name: str) -> str:
 
 def load_relational_table(spark: SparkSession, tables_dir: str, url: str | None = None,
                           table: str = "QUERY_JOBS", mode: str = "overwrite",
-                          properties: dict | None = None) -> DataFrame:
+                          properties: dict | None = None, num_partitions: int = 8) -> DataFrame:
     """Bulk-load the job log into a relational table with nested columns as
-    JSON text, and read it back. Without a URL an in-process Derby database
+    JSON text, and read it back in parallel ranges of creation_time. Without a URL an in-process Derby database
     private to this session is used."""
     props = dict(properties or {})
     if url is None:
@@ -147,7 +144,8 @@ def load_relational_table(spark: SparkSession, tables_dir: str, url: str | None
         props.setdefault("driver", DERBY_DRIVER)
     jobs = Inputs(spark, tables_dir).jobs
     jdbc.load_table(jdbc.flatten_for_jdbc(jobs, schemas.NESTED_JOB_COLUMNS), url, table, mode, props)
-    back = jdbc.read_table(spark, url, table, properties=props)
+    back = jdbc.read_table(spark, url, table, partition_column="creation_time",
+                           num_partitions=num_partitions, properties=props)
     return back.toDF(*[c.lower() for c in back.columns])
 
 
@@ -170,9 +168,10 @@ def read_loaded_table(spark: SparkSession, tables_dir: str, num_partitions: int
 
 
 def run_sql_script_stage(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                         params: dict | None = None) -> DataFrame:
+                         params: dict | None = None, scripts_dir: str | None = None) -> DataFrame:
     """Stage the inputs, run the input scripts then the output scripts, and
-    report each written table with its row count."""
+    report each written table with its row count. ``scripts_dir`` holds the
+    folders ``input`` and ``output``; without it the library's own scripts run."""
     i = Inputs(spark, tables_dir)
     wh = stages.Warehouse(warehouse or new_work_dir(spark, "run_sql_script_stage"))
     stages.write_table(i.jobs, wh.table("staging_jobs"))
@@ -181,7 +180,8 @@ def run_sql_script_stage(spark: SparkSession, tables_dir: str, warehouse: str |
     stages.register_staging(spark, wh)
     reports = []
     for mode in stages.SQL_MODES:
-        for order, (table, df) in enumerate(stages.run_sql_stage(spark, wh, mode, params).items(), 1):
+        for order, (table, df) in enumerate(stages.run_sql_stage(
+                spark, wh, mode, params, scripts_dir or stages.SCRIPTS_DIR).items(), 1):
             reports.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(mode).alias("mode"), F.lit(order).alias("script_order"),
                 F.lit(table).alias("table_name"), "n_rows"))

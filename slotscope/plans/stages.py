@@ -63,10 +63,15 @@ def store(df: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
 # ---- extraction -----------------------------------------------------------
 
 def extract_job_window(jobs: DataFrame, start, end) -> DataFrame:
-    """Unified jobs created in the half-open window [start, end)."""
-    unified = unify.unify_jobs(jobs)
-    in_window = unified.where((F.col("creation_time") >= start) & (F.col("creation_time") < end))
-    return in_window.select(*schemas.JOB_COLUMNS)
+    """Unified jobs created in the half-open window [start, end).
+
+    Only jobs with a row in the window are unified, so the rest of the log
+    isn't shuffled with all its columns.
+    """
+    in_window = (F.col("creation_time") >= start) & (F.col("creation_time") < end)
+    ids = jobs.where(in_window).select(F.col("job_id").alias("_id")).distinct()
+    seen = jobs.join(ids, F.col("job_id").eqNullSafe(F.col("_id")), "left_semi")
+    return unify.unify_jobs(seen).where(in_window).select(*schemas.JOB_COLUMNS)
 
 
 def extract_jobs(spark: SparkSession, wh: Warehouse, jobs: DataFrame, run_id: str,
@@ -118,21 +123,25 @@ def load_staging(spark: SparkSession, wh: Warehouse, jobs: DataFrame, logs_runs:
 
 # ---- SQL stage -------------------------------------------------------------
 
-def script_names(mode: str) -> list[str]:
+def script_names(mode: str, scripts_dir: str | Path = SCRIPTS_DIR) -> list[str]:
     if mode not in SQL_MODES:
         raise ValueError(f"mode must be one of {SQL_MODES}, not {mode!r}")
-    return sorted(p.name for p in (SCRIPTS_DIR / mode).glob("*.sql"))
+    folder = Path(scripts_dir) / mode
+    if not folder.is_dir():
+        raise FileNotFoundError(f"no folder of SQL scripts at {folder}")
+    return sorted(p.name for p in folder.glob("*.sql"))
 
 
 def run_sql_stage(spark: SparkSession, wh: Warehouse, mode: str,
-                  params: dict | None = None) -> dict[str, DataFrame]:
-    """Run the ``mode`` scripts in name order. Each script is one Spark SQL
+                  params: dict | None = None,
+                  scripts_dir: str | Path = SCRIPTS_DIR) -> dict[str, DataFrame]:
+    """Run the ``mode`` scripts of ``scripts_dir`` in name order. Each script is one Spark SQL
     query named ``NN_table.sql``; its result is written as ``table`` and
     registered under that name for later scripts. The first error stops the
     stage."""
     results: dict[str, DataFrame] = {}
-    for name in script_names(mode):
-        text = (SCRIPTS_DIR / mode / name).read_text()
+    for name in script_names(mode, scripts_dir):
+        text = (Path(scripts_dir) / mode / name).read_text()
         table = name[:-4].split("_", 1)[1]
         df = spark.sql(text, args=params or None)
         stored = write_table(df, wh.table(table))

@@ -60,6 +60,16 @@ def with_run_id(schema: StructType) -> StructType:
                       + [StructField("run_id", StringType())])
 
 
+def write_partitioned(df: DataFrame, path: str, by: str) -> None:
+    """Write ``df`` with one folder per value of ``by``, replacing only the folders it has rows for.
+
+    Rows are first brought together by that column, so that a folder gets few
+    files; adaptive execution splits those of a very large folder over tasks.
+    """
+    (df.hint("rebalance", F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(path))
+
+
 def land_extract(df: DataFrame, landing_root: str, run_id: str) -> str:
     """Write one run's rows as its landed extract, replacing only that run.
 
@@ -102,6 +112,5 @@ def archive_extracts(spark: SparkSession, landing_root: str, history_root: str,
         return False
     landed = read_landed(spark, landing_root, schema).where(F.col("run_id").isin(changed))
     cols = [f.name for f in schema.fields if f.name != "run_id"]
-    (landed.select(*cols, "run_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(history_root))
+    write_partitioned(landed.select(*cols, "run_id"), history_root, "run_id")
     return True

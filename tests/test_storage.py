@@ -16,6 +16,8 @@ from slotscope.operators import quality, runlog
 from slotscope.plans import catalog, checks, pipeline, runs, stages, workload
 from slotscope.plans.inputs import Inputs
 from slotscope.sources import landing
+from slotscope.sources.tables import read_source
+from slotscope.streaming.jobs import landed_runs
 
 
 def fresh(prefix: str) -> str:
@@ -176,3 +178,50 @@ def test_full_run_resumes_and_matches_single_stages(spark, sf0001):
     assert repeated.where(F.col("value").rlike(r"Step \d completed in \d+ seconds$")).count() == 5
     assert [r.run_id for r in spark.read.parquet(f"{wh}/history/jobs").select("run_id").distinct().collect()]
     assert_same(spark_rows(again, cols), spark_rows(done, cols))
+
+
+def test_own_scripts_run_instead_of_the_library_s(spark, sf0001, tmp_path):
+    for mode, name, text in [("input", "01_days.sql", "SELECT DISTINCT to_date(creation_time) AS day FROM staging_jobs"),
+                             ("output", "01_day_count.sql", "SELECT count(*) AS n FROM days")]:
+        (tmp_path / mode).mkdir()
+        (tmp_path / mode / name).write_text(text)
+    report = pipeline.run_sql_script_stage(spark, sf0001, fresh("own"), scripts_dir=str(tmp_path)).collect()
+    days = Inputs(spark, sf0001).jobs.select(F.to_date("creation_time")).distinct().count()
+    assert [(r.mode, r.table_name, r.n_rows) for r in report] == [("input", "days", days), ("output", "day_count", 1)]
+    with pytest.raises(FileNotFoundError):
+        stages.script_names("input", tmp_path / "absent")
+
+
+def test_sources_with_other_column_names(spark, tmp_path):
+    # A job log and a catalog made up for the test.
+    (tmp_path / "log.json").write_text(
+        '{"id": "j1", "created": "2026-10-01T05:00:00Z", "user_email": "u@x", "bytes": "12"}\n'
+        '{"id": "j2", "created": "2026-10-03T05:00:00Z", "user_email": null}\n')
+    mapping = {"job_id": "id", "creation_time": "created", "extract_run_id": "'20261002_000000'",
+               "total_bytes_billed": "bytes"}
+    log = read_source(spark, "query_jobs", "json", mapping, path=str(tmp_path / "log.json"))
+    assert log.columns == schemas.QUERY_JOBS.names
+    landed = stages.extract_jobs(spark, stages.Warehouse(fresh("mapped")), log, "20261002_000000",
+                                 F.lit("2026-10-01").cast("timestamp"), F.lit("2026-10-02").cast("timestamp"))
+    assert [(r.job_id, r.user_email, r.total_bytes_billed, r.query) for r in landed.collect()] == [("j1", "u@x", 12, None)]
+    with pytest.raises(ValueError, match="creation_time"):
+        read_source(spark, "query_jobs", "json", {"job_id": "id", "extract_run_id": "'r'"}, path=str(tmp_path / "log.json"))
+    with pytest.raises(ValueError, match="jobid"):
+        read_source(spark, "query_jobs", "json", mapping | {"jobid": "id"}, path=str(tmp_path / "log.json"))
+    (tmp_path / "tables.csv").write_text("run,project_id,dataset_id,name\nr1,p,d,t\n")
+    tables = read_source(spark, "table_snapshots", "csv", {"snapshot_run_id": "run", "table_name": "name"},
+                         path=str(tmp_path / "tables.csv"), header="true")
+    assert [(r.snapshot_run_id, r.table_name, r.row_count) for r in tables.collect()] == [("r1", "t", None)]
+
+
+def test_each_run_is_landed_in_few_files_and_read_alone(spark, sf0001):
+    jobs = Inputs(spark, sf0001).jobs
+    by_run = landed_runs(spark, jobs)
+    n_runs = jobs.select("extract_run_id").distinct().count()
+    assert n_runs <= len(by_run.inputFiles()) <= 1.1 * n_runs
+    run = jobs.agg(F.max("extract_run_id")).first()[0]
+    one = by_run.where(F.col("extract_run_id") == run)
+    assert one.select(F.input_file_name()).distinct().count() == 1
+    scan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(extract_run_id" in scan
+    assert one.count() == jobs.where(F.col("extract_run_id") == run).count()
