@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.llm.lines import clean_lines
-from slotscope.llm.near_duplicates import near_duplicates
+from slotscope.llm.near_duplicates import Similarity, near_duplicates
 from slotscope.llm.pieces import encode
 from slotscope.llm.queries import WORD, mix_documents
 from slotscope.llm.repeated_spans import remove_repeats
@@ -31,8 +31,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents count as near duplicates from a similarity of 0.8.
+    """
+    copies = near_duplicates(docs, how=Similarity(threshold_percent=80)).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 

@@ -33,7 +33,8 @@ class Similarity:
     """What counts as a near duplicate, and how candidates are found.
 
     With ``bands`` of ``rows`` hashes, a pair at the threshold of 0.85 is
-    missed with probability (1 - 0.85 ** 5) ** 25, under one in a million.
+    missed with probability (1 - 0.85 ** 5) ** 25, under one in a million; at a
+    threshold of 0.8 it is about one in 20,000.
     ``miss`` is the chance at which the comparison of signatures gives up a
     candidate. ``block`` bounds how many documents one task compares.
     """
