@@ -80,9 +80,10 @@ def nearest(rows: DataFrame, vec_id: str, vector: str, is_query: Column, k: int
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors of each query row.
 
     ``score`` is the cosine of the original vectors in double precision; ties go
-    to the smaller id. A query never finds its own id. Vectors that are null,
-    empty or all zero, or hold null or non-finite parts, take no part, and only
-    vectors of equal length are compared. The search is approximate once a block
+    to the smaller id. A query never finds its own id. Repeated rows count once,
+    and an id with several vectors has the best score of any of them. Vectors
+    that are null, empty or all zero, or hold null or non-finite parts, take no
+    part, and only vectors of equal length are compared. The search is approximate once a block
     holds more than ``least`` vectors. Other columns are ignored.
     """
     kept = rows.where(usable(F.col(vector)) & F.col(vec_id).isNotNull()).select(
@@ -91,12 +92,15 @@ def nearest(rows: DataFrame, vec_id: str, vector: str, is_query: Column, k: int
     totals = kept.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     blocks = max(1, math.ceil(totals[0] / how.vectors_per_block))
     turns = max(1, math.ceil(totals[1] / how.queries_per_block))
-    own = F.xxhash64("id", "v")
-    stored = kept.select("id", "v", F.lit(False).alias("asks"), F.pmod(own, F.lit(blocks)).alias("block"),
-                         F.explode(numbers(turns)).alias("turn"))
-    asking = kept.where("asks").select(
-        "id", "v", "asks", F.explode(numbers(blocks)).alias("block"),
-        F.pmod(own, F.lit(turns)).alias("turn"))
+    own = kept.groupBy("id", "v").agg(F.bool_or("asks").alias("asks")).withColumn("own", F.xxhash64("id", "v"))
+
+    def place(asks: bool, block: Column, turn: Column) -> Column:
+        return F.struct(F.lit(asks).alias("asks"), block.alias("block"), turn.alias("turn"))
+
+    stored = F.transform(numbers(turns), lambda turn: place(False, F.pmod("own", F.lit(blocks)), turn))
+    asking = F.transform(numbers(blocks), lambda block: place(True, block, F.pmod("own", F.lit(turns))))
+    dealt = own.select("id", "v", F.explode(F.when(F.col("asks"), F.concat(stored, asking)).otherwise(stored))
+                       .alias("place")).select("id", "v", "place.*")
     kind = rows.schema[vec_id].dataType.simpleString()
 
     def run(block: pa.Table) -> pa.Table:
@@ -112,8 +116,13 @@ def nearest(rows: DataFrame, vec_id: str, vector: str, is_query: Column, k: int
             for q, near in zip(asked, search(stored, values[asked], how)):
                 scores = (stored[near] * values[q]).sum(axis=1) / (
                     lengths[near] * np.sqrt((values[q] * values[q]).sum()))
-                best = [i for i in np.argsort(-scores, kind="stable")[:k + 1]
-                        if same[near[i]] != ids[int(q)].as_py()][:k]
+                best, seen = [], {ids[int(q)].as_py()}
+                for i in np.argsort(-scores, kind="stable"):
+                    if len(best) == k:
+                        break
+                    if same[near[i]] not in seen:
+                        seen.add(same[near[i]])
+                        best.append(i)
                 found["query"] += [int(q)] * len(best)
                 found["row"] += order[near[best]].tolist()
                 found["score"] += scores[best].tolist()
@@ -121,7 +130,8 @@ def nearest(rows: DataFrame, vec_id: str, vector: str, is_query: Column, k: int
                          "vec_id": ids.take(pa.array(found["row"], pa.int64())),
                          "score": pa.array(found["score"], pa.float64())})
 
-    hits = stored.unionByName(asking).groupBy(F.size("v"), "block", "turn").applyInArrow(
-        run, f"query_id {kind}, vec_id {kind}, score double")
+    hits = dealt.groupBy(F.size("v"), "block", "turn").applyInArrow(
+        run, f"query_id {kind}, vec_id {kind}, score double") \
+        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -114,6 +114,17 @@ def test_nearest_is_exact_on_few_vectors(spark):
         assert [r["vec_id"] for r in found.where(F.col("query_id") == query).orderBy("rank").collect()] == best
 
 
+def test_nearest_finds_different_ids_among_repeated_rows(spark):
+    vectors = np.random.default_rng(7).normal(size=(40, 8))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    near = [(k, (vectors[0] + vectors[k] / 99).tolist()) for k in (1, 2)]
+    found = nearest(spark.createDataFrame(rows + rows[:9] * 7 + near * 3, "id long, v array<double>"),
+                    "id", "v", F.col("id") == 0).orderBy("rank").collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    others = sorted(range(3, 40), key=lambda k: -(unit[k] @ unit[0]))
+    assert {r["vec_id"] for r in found[:2]} == {1, 2} and [r["vec_id"] for r in found[2:]] == others[:3]
+
+
 def test_archives_give_pages_back(spark):
     page = "<p>" + "é" * 80
     rows = [(1, "http://a/ü", page), (2, None, page), (3, "x", None), (4, "x", "short"), (5, "x", "short")]
