@@ -31,10 +31,28 @@ def test_cost_estimate_beats_training_mean(spark, sf001):
     feats = models.cost_features(Inputs(spark, sf001).patterned, Inputs(spark, sf001).current_tables)
     cut = models.time_cut(feats)
     mean_log = feats.where(F.unix_micros("creation_time") < cut).agg(F.avg("log_bytes")).first()[0]
-    baseline = math.sqrt(np.mean([(math.log1p(r.actual_bytes) - mean_log) ** 2 for r in rows]))
+    baseline = math.sqrt(np.mean([(math.log1p(r.actual_bytes) - mean_log) ** 2 for r in rows
+                                  if r.actual_bytes is not None]))
     assert rows[0].holdout_rmse_log_bytes < baseline
 
 
+def test_jobs_without_an_outcome_are_estimated(spark, sf0001):
+    # Some finished jobs of the log are made up to be still running or waiting.
+    open_state = F.when(F.crc32("job_id") % 10 == 0, "RUNNING").when(F.crc32("job_id") % 10 == 1, "PENDING")
+    i = Inputs(spark, sf0001)
+    jobs = i.patterned.withColumn("state", F.coalesce(open_state, "state")).withColumn(
+        "error_result", F.when(open_state.isNull(), F.col("error_result"))).checkpoint()
+    waiting = {r.job_id for r in jobs.where("state != 'DONE'").collect()}
+    chances = {r.job_id: r for r in models.failure_prediction(jobs).collect()}
+    costs_of = {r.job_id: r for r in models.query_cost_estimate(jobs, i.current_tables).collect()}
+    assert waiting and waiting <= chances.keys() and waiting <= costs_of.keys()
+    assert {j for j, r in chances.items() if r.failed is None} == waiting
+    assert all(0 <= chances[j].probability <= 1 and costs_of[j].est_bytes is not None
+               and costs_of[j].actual_bytes is None for j in waiting)
+    assert {j for j, r in chances.items() if r.failed and r.creation_time >= min(
+        x.creation_time for x in costs_of.values() if x.actual_bytes is not None)} <= costs_of.keys()
+
+
 def test_slot_forecast_is_the_same_weekday_mean(spark, sf001):
     daily = {(r.project_id, r.day): r.slot_ms for r in costs.cost_by_project_day(spark, sf001).collect()}
     got = learning.slot_usage_forecast(spark, sf001).collect()
