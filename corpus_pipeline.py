@@ -33,10 +33,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents count as near duplicates from a similarity of 0.8.
+    Documents count as near duplicates from a similarity of 0.8. Of rows that
+    repeat both id and text, one stays.
     """
     copies = near_duplicates(docs, how=Similarity(threshold_percent=80)).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

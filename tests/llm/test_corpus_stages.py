@@ -11,3 +11,9 @@ def test_near_copies_from_four_fifths_go(spark):
     texts = [words[:20] + [new] + words[21:] for words in (long, short) for new in ("one", "two")]
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in near_duplicate_removal(spark, docs, "").collect()) == [0, 2, 3]
+
+
+def test_rows_that_repeat_id_and_text_stay_once(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (2, None), (2, None), (3, "four"), (3, "five")]
+    found = near_duplicate_removal(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(set(rows), key=str)
