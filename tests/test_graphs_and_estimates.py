@@ -166,6 +166,18 @@ def test_distinct_user_estimates(spark, sf001):
             assert abs(est - n_users) <= 0.05 * n_users
 
 
+def test_distinct_users_of_large_patterns(spark):
+    from slotscope.operators.approx import approx_distinct_users_per_pattern
+    # Made-up users, each with two jobs, in patterns of 6,000 and one of 200,000; some without a name.
+    jobs = spark.range(400_000).selectExpr("'large' AS pattern_id", "concat('u', id % 200000) AS user_email").unionByName(
+        spark.range(60_000).selectExpr("string(id % 5) AS pattern_id", "concat('U', id % 30000) AS user_email")).unionByName(
+        spark.sql("SELECT 'blank' AS pattern_id, explode(array(' ', '', null)) AS user_email"))
+    got = {r.pattern_id: (r.est_users, r.n_runs) for r in approx_distinct_users_per_pattern(jobs).collect()}
+    large, runs = got.pop("large")
+    assert abs(large - 200_000) <= 0.03 * 200_000 and runs == 400_000
+    assert got == {str(k): (6_000, 12_000) for k in range(5)} | {"blank": (1, 3)}
+
+
 def test_runtime_quantile_rank_error(spark, sf001):
     from slotscope.operators.timeline import runtimes
     rt = runtimes(Inputs(spark, sf001).patterned).select("pattern_id", "runtime_ms").collect()
