@@ -14,7 +14,11 @@ A source column feeds a written column when the expression names it (as an
 identifier that is not a function call) and one of the job's source tables has
 it in the current catalog. A star, and ``INSERT ROW``, pass on the columns of
 all source tables under their own names. Patterns hold no literals and no
-comments, so those never match. A table that feeds itself is not reported.
+comments, so those never match.
+
+The log lists the written table of a MERGE or UPDATE among the tables read. It
+is a source of itself where it is the only one or the text names it again, and
+else for the columns that an expression takes from the written row.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ STAR_EXCEPT = r"\* ?except ?\(([^)]*)\)"
 IDENT_NOT_CALL = r"([a-z_][a-z0-9_]*)(?![a-z0-9_]*\s*\()"
 ALIAS = r" as ([a-z_][a-z0-9_]*) ?$"
 LAST_IDENT = r"([a-z_][a-z0-9_]*) ?$"
+#: The written table's alias in an UPDATE or MERGE.
+TARGET_ALIAS = r"^(?:update|merge(?: into)?) [^\s(]+ (?:as )?(\w+) (?:set|using)\b"
 PAIRS = "array<struct<target:string,position:int,expr:string>>"
 
 
@@ -119,6 +125,20 @@ def update_pairs(pattern: Column) -> Column:
     return _assignments(text)
 
 
+def reads_itself(pattern: Column, target: Column, sources: Column) -> Column:
+    """Whether the written table is the only source or named again after it is written."""
+    name = F.concat(F.lit(r"(?<![\w.-])\Q"), F.lower(target), F.lit(r"\E(?![\w-])"))
+    return (F.size(F.array_compact(sources)) == 1) | (F.regexp_count(pattern, name) > 1)
+
+
+def own_prefix(pattern: Column, target: Column) -> Column:
+    """Regular expression of what stands before a column of the written row."""
+    alias = F.coalesce(_nullif_empty(F.regexp_extract(pattern, TARGET_ALIAS, 1)),
+                       F.lower(F.element_at(F.split(target, r"\."), -1)))
+    return F.concat(F.lit(r"(?<![\w.])(?:\Q"), alias, F.lit(r"\E\.)"),
+                    F.when(pattern.startswith("update "), "?").otherwise(""))
+
+
 def column_lineage(patterned: DataFrame, current_columns: DataFrame) -> DataFrame:
     """Source columns of every written column, with the number of jobs and the last one's time.
 
@@ -130,13 +150,15 @@ def column_lineage(patterned: DataFrame, current_columns: DataFrame) -> DataFram
     shaped = writes.select(
         "job_id", "creation_time", table_fqn("destination_table").alias("target_table"),
         F.array_distinct(F.transform("referenced_tables", table_fqn)).alias("source_tables"),
-        F.translate("pattern", "`", "").alias("p"))
+        F.translate("pattern", "`", "").alias("p")) \
+        .withColumns({"whole": reads_itself(F.col("p"), F.col("target_table"), F.col("source_tables")),
+                      "own": own_prefix(F.col("p"), F.col("target_table"))})
     listed = F.regexp_extract("p", INSERT_COLUMNS, 1)
     p = F.col("p")
     shaped = shaped.withColumn("listed", F.when(listed != "", _names(listed))) \
         .withColumn("lists", F.when(p.rlike("^(?:insert|create) "), select_lists(p)))
     pairs = shaped.select(
-        "job_id", "creation_time", "target_table", "source_tables", "listed",
+        "job_id", "creation_time", "target_table", "source_tables", "listed", "whole", "own",
         F.explode(F.when(p.startswith("merge "), merge_pairs(p)).when(p.startswith("update "), update_pairs(p))
                   .otherwise(select_pairs(F.col("lists"), F.col("listed"), p.startswith("create ")))).alias("pair")) \
         .select("*", "pair.*").drop("pair")
@@ -147,12 +169,14 @@ def column_lineage(patterned: DataFrame, current_columns: DataFrame) -> DataFram
     placed = catalog.select(F.col("source_table").alias("target_table"), F.col("ordinal_position").alias("position"),
                             F.col("token").alias("placed"))
     tokens = pairs.join(placed, ["target_table", "position"], "left").select(
-        "job_id", "creation_time", "target_table", "source_tables", "listed", "expr",
+        "job_id", "creation_time", "target_table", "source_tables", "listed", "whole", "own", "expr",
         _nullif_empty(F.coalesce("target", "placed")).alias("target_column"),
         F.explode(F.when(F.col("expr").rlike(STAR), F.array(F.lit("*"))).otherwise(F.array_distinct(
             F.regexp_extract_all(F.regexp_replace("expr", ALIAS, ""), F.lit(IDENT_NOT_CALL), 1)))).alias("token"))
     sources = tokens.withColumn("source_table", F.explode("source_tables")).drop("source_tables").where(
-        F.col("source_table").isNotNull() & (F.col("source_table") != F.col("target_table")))
+        F.col("source_table").isNotNull() & (
+            (F.col("source_table") != F.col("target_table")) | F.col("whole")
+            | F.when(F.col("token") != "*", F.regexp_like("expr", F.concat("own", "token", F.lit(r"(?!\w)"))))))
     named = sources.where("token != '*' and target_column is not null").join(catalog, ["source_table", "token"])
     starred = sources.where("token = '*'").drop("token", "target_column").join(catalog, "source_table") \
         .withColumn("target_column", F.col("token")) \

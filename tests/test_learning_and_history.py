@@ -142,6 +142,37 @@ def test_column_lineage_on_hand_built_jobs(spark):
         assert got[f"p.d.dst{i}"] == expected, text
 
 
+def test_column_lineage_of_tables_that_read_themselves(spark):
+    # Job rows and catalog columns made up for the test.
+    from slotscope.operators.patterns import patterned_jobs
+    cases = [
+        ("INSERT INTO `p.d.t0` (a, total) SELECT a, total + 1 FROM `p.d.t0`", False,
+         {("a", "t0", "a"), ("total", "t0", "total")}),
+        ("UPDATE p.d.t1 SET total = total + s.x FROM p.d.src s WHERE a = s.x", True,
+         {("total", "t1", "total"), ("total", "src", "x")}),
+        ("MERGE p.d.t2 T USING p.d.src S ON T.a = S.x WHEN MATCHED THEN UPDATE SET total = T.total + S.x, a = S.a "
+         "WHEN NOT MATCHED THEN INSERT ROW", True,
+         {("total", "t2", "total"), ("total", "src", "x"), ("a", "src", "a"), ("x", "src", "x")}),
+        ("MERGE `p.d.t3` T USING (SELECT * FROM `p.d.t3` WHERE a > 3) S ON T.a = S.a "
+         "WHEN MATCHED THEN UPDATE SET total = S.a", False, {("total", "t3", "a")}),
+    ]
+    t = dt.datetime(2026, 10, 1)
+    src = {"project_id": "p", "dataset_id": "d", "table_id": "src"}
+    jobs = spark.createDataFrame(
+        [(f"j{i}", "20261001_000000", t, "p", "u@x", t, t, t, "QUERY", "INSERT", "BATCH", "DONE", None, text, 1, 1, 1,
+          None, None, None, [src | {"table_id": f"t{i}"}] + [src] * other, src | {"table_id": f"t{i}"}, None)
+         for i, (text, other, _) in enumerate(cases)], schemas.QUERY_JOBS)
+    cols = spark.createDataFrame(
+        [("p", "d", "src", "x", 1), ("p", "d", "src", "a", 2)]
+        + [("p", "d", f"t{i}", name, at) for i in range(len(cases)) for at, name in ((1, "a"), (2, "total"))],
+        "project_id string, dataset_id string, table_name string, column_name string, ordinal_position int")
+    got = defaultdict(set)
+    for r in columns.column_lineage(patterned_jobs(jobs), cols).collect():
+        got[r.target_table].add((r.target_column, r.source_table.removeprefix("p.d."), r.source_column))
+    for i, (text, _, expected) in enumerate(cases):
+        assert got[f"p.d.t{i}"] == expected, text
+
+
 def brute_force_versions(rows, runs):
     """Versions of each table from its snapshots in run order."""
     by_table = defaultdict(dict)
