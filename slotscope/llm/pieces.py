@@ -30,8 +30,8 @@ from sentencepiece import SentencePieceProcessor
 from slotscope.llm.words import text_slices
 
 UNIT = re.compile(" +[^ ]*")
-#: Distinct units that a worker remembers.
-CACHE_UNITS = 200_000
+#: Distinct units that a worker remembers, none of over UNIT_CHARS characters.
+CACHE_UNITS, UNIT_CHARS = 100_000, 40
 #: Ids that a worker decodes at a time, since each takes about 40 bytes as a Python number.
 DECODED_IDS = 200_000
 NEVER = -np.inf
@@ -61,13 +61,22 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text, as packed bytes."""
-        split = [UNIT.findall(" " + text) if text else [] for text in texts]
-        if len(self.units) > CACHE_UNITS:
-            self.units = self._no_units()
-        new = list({unit for units in split for unit in units if unit not in self.units})
-        for unit, ids in zip(new, self.model.encode([unit[1:] for unit in new], num_threads=1)):
-            self.units[unit] = np.array(ids, np.int32).tobytes()
-        return [b"".join(map(self.units.__getitem__, units)) for units in split]
+        return [b"".join(self._unit(unit) for unit in UNIT.findall(" " + text)) if text else b"" for text in texts]
+
+    def _unit(self, unit: str) -> bytes:
+        """Packed ids of a unit, which short ones are remembered with."""
+        packed = self.units.get(unit)
+        if packed is None:
+            packed = np.array(self.model.encode(unit[1:]), np.int32).tobytes()
+            if len(unit) <= UNIT_CHARS:
+                if len(self.units) >= CACHE_UNITS:
+                    self.units = self._no_units()
+                self.units[unit] = packed
+        return packed
+
+    def gives_back(self, packed: bytes, text: str) -> bool:
+        """Whether the ids of a text decode to it."""
+        return self.model.decode(np.frombuffer(packed, np.int32).tolist()) == text
 
     def inside(self, text: str) -> list[int]:
         """Ids of a part of a text, which has no space put before it."""
@@ -156,40 +165,57 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
+@lru_cache(1)
+def decoder(model: bytes) -> SentencePieceProcessor:
+    """The worker's plain model, which takes less memory than an encoder."""
+    return SentencePieceProcessor(model_proto=model)
+
+
 def packed_lists(ids: list[bytes]) -> pa.Array:
     ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids",
-           chunk_chars: int = 1 << 16) -> DataFrame:
+           restored: str | None = None, chunk_chars: int = 1 << 16) -> DataFrame:
     """``docs`` with the column ``ids``, the piece ids of ``text`` in a byte-pair model.
 
     The ids are those that the sentencepiece library gives for the whole text.
     Null texts have null ids and empty ones an empty list. Texts of over
     ``chunk_chars`` characters are encoded in chunks by many tasks, equal ones
-    once. All rows and columns stay; a column already named ``ids`` is replaced.
+    once. ``restored`` names a column to add that tells whether the ids decode to
+    the text. All rows, repeated ones too, and all columns stay; columns already
+    named like the new ones are replaced. An empty table gives an empty result.
     """
     with open(model_file, "rb") as file:
         model = file.read()
-    docs = docs.drop(ids)
-    names, place = [*docs.columns, ids], docs.columns.index(text)
-    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    flags = [restored] if restored else []
+    docs = docs.drop(ids, *flags)
+    names, place = [*docs.columns, ids, *flags], docs.columns.index(text)
+    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType())),
+                           *[T.StructField(flag, T.BooleanType()) for flag in flags]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
-            values = batch.column(place)
-            lists = packed_lists(encoder(model).encode([x or "" for x in values.to_pylist()]))
+            values, known = batch.column(place), encoder(model)
+            texts = [x or "" for x in values.to_pylist()]
+            packed = known.encode(texts)
+            lists, same = packed_lists(packed), []
+            if restored:
+                same = [pa.array(map(known.gives_back, packed, texts), pa.bool_())]
             if values.null_count:
                 lists = lists.take(pa.array([i if v else None for i, v in enumerate(values.is_valid().to_pylist())],
                                             pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists, *same], names=names)
 
     giant = F.coalesce(F.length(text) > chunk_chars, F.lit(False))
     key = F.sha2(F.col(text), 256)
     long_ids = encode_giants(docs.where(giant).select(key.alias("key"), F.col(text).alias("text"))
                              .dropDuplicates(["key"]), model, chunk_chars)
-    long_docs = docs.where(giant).join(long_ids, key == long_ids["key"]).select(*docs.columns, F.col("ids").alias(ids))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    long_docs = docs.where(giant).select(row.alias("row"), key.alias("key")).join(long_ids, "key")
+    again = [decode(F.col("ids"), model_file).eqNullSafe(F.col("row")[text]).alias(restored)] if restored else []
+    long_docs = long_docs.select("row.*", F.col("ids").alias(ids), *again)
     return docs.where(~giant).mapInArrow(run, schema).unionByName(long_docs)
 
 
@@ -251,7 +277,7 @@ def decode(ids: Column, model_file: str) -> Column:
         result = np.full(len(lists), None, object)
         ends = np.cumsum([len(lists.iat[i]) for i in known], dtype=np.int64)
         for part in np.split(known, np.flatnonzero(np.diff(ends // DECODED_IDS)) + 1):
-            result[part] = encoder(model).model.decode([lists.iat[i].tolist() for i in part], num_threads=1)
+            result[part] = decoder(model).decode([lists.iat[i].tolist() for i in part], num_threads=1)
         return pd.Series(result)
 
     return text(ids)

@@ -12,7 +12,7 @@ from slotscope.llm.main_text import main_text
 from slotscope.llm.mixing import MAX_PATTERNS, capped_targets, mix_sources
 from slotscope.llm.near_duplicates import near_duplicates
 from slotscope.llm.nearest import nearest
-from slotscope.llm.pieces import decode, encode
+from slotscope.llm.pieces import encode
 from slotscope.llm.repeated_spans import remove_repeats
 from slotscope.llm.shards import assign_shards
 from slotscope.llm.warc import read_archives, write_archives
@@ -97,9 +97,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text again."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = encode(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-                       decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
+    docs = encode(table(spark, tables_dir, "documents").select("doc_id", "text"), model, restored="restored")
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

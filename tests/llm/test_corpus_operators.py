@@ -166,9 +166,11 @@ def test_pieces_by_chunks_match_the_library(spark):
     ids = b"".join(known.part((" " + text)[a:b]) for a, b in zip(ends, ends[1:]))
     assert np.frombuffer(ids, np.int32).tolist() == known.model.encode(text)
     texts = [text, None, "", " ", "a  b \n", "数 é", made_up(8, 90)]
-    rows = encode(spark.createDataFrame([(x, 1) for x in texts], "text string, ids int"), path, chunk_chars=64)
-    found = {r["text"]: (r["ids"], r["back"]) for r in rows.withColumn("back", decode(F.col("ids"), path)).collect()}
-    assert found == {x: (None if x is None else known.model.encode(x), x) for x in texts}
+    docs = spark.createDataFrame([(x, 1, "own") for x in texts], "text string, ids int, key string")
+    rows = encode(docs, path, restored="same", chunk_chars=64).withColumn("back", decode(F.col("ids"), path))
+    found = {r["text"]: (r["ids"], r["back"], r["same"], r["key"]) for r in rows.collect()}
+    assert found == {x: (None if x is None else known.model.encode(x), x, True, "own") for x in texts}
+    assert encode(docs.limit(0), path).count() == 0
 
 
 def test_main_text_on_held_out_layouts(spark):
