@@ -13,6 +13,7 @@ from slotscope.llm.mixing import MAX_PATTERNS, capped_targets, mix_sources
 from slotscope.llm.near_duplicates import near_duplicates
 from slotscope.llm.nearest import nearest
 from slotscope.llm.pieces import encode
+from slotscope.llm.ranked_search import ranked_search
 from slotscope.llm.repeated_spans import remove_repeats
 from slotscope.llm.shards import assign_shards
 from slotscope.llm.warc import read_archives, write_archives
@@ -105,3 +106,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
     return main_text(table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(table(spark, tables_dir, "benchmark"), table(spark, tables_dir, "documents"))

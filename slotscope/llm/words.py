@@ -120,6 +120,18 @@ def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, starts, np.searchsorted(starts, offsets)
 
 
+def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every term, and for each row the index of its first one.
+
+    Terms are runs of digits, letters and all characters beyond ASCII; A to Z count as a to z.
+    """
+    breaks = np.ones(256, bool)
+    breaks[128:] = False
+    breaks[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
+    starts, hashes = _runs(data, offsets, breaks, LOWER_VALUES)
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every window of ``size`` words; windows may cross rows."""
     if len(words) < size:
