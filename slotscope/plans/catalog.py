@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotscope.operators import catalog as cat
+from slotscope.operators import definitions
 from slotscope.plans import stages
 from slotscope.plans.inputs import Inputs
 from slotscope.session import new_work_dir
@@ -44,3 +45,9 @@ def table_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.view_dependencies(Inputs(spark, tables_dir).table_snapshots)
+
+
+def definition_change_effect(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Queries on each table before and after its definition changed."""
+    i = Inputs(spark, tables_dir)
+    return definitions.definition_change_effect(i.query_jobs, i.table_snapshots, days)

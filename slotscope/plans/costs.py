@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotscope.operators import cost
+from slotscope.operators import capacity, cost
 from slotscope.operators import timeline as tl
 from slotscope.plans.inputs import Inputs
 
@@ -86,3 +86,8 @@ def cost_anomalies(spark: SparkSession, tables_dir: str, window_days: int = 14,
                    z_min: float = 3) -> DataFrame:
     daily = cost.cost_by_project_day(Inputs(spark, tables_dir).unified)
     return tl.cost_anomalies(daily, window_days, z_min)
+
+
+def reservation_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slots that would cover each reservation's load for 50, 90 and 99 percent of the time."""
+    return capacity.reservation_sizing(Inputs(spark, tables_dir).unified)

@@ -21,6 +21,7 @@ from slotscope.plans import stages
 from slotscope.plans.inputs import Inputs
 from slotscope.session import new_work_dir
 from slotscope.sources import jdbc, landing
+from slotscope.sources.datasets import datasets_in, source_catalog
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -281,3 +282,26 @@ def advisor_full_run(spark: SparkSession, tables_dir: str, run_id: str | None =
     landing.write_text_file(spark, f"{wh.root}/logs/pipeline_execution_{run_id}.log", log.text())
     return spark.read.parquet(wh.table("recommendations")) if status_line else \
         spark.createDataFrame([], "rule string, subject string, impact bigint, rule_rank int")
+
+
+def extract_source_catalog(spark: SparkSession, tables_dir: str, datasets: dict[str, str] | None = None,
+                           source: str = "parquet", run_id: str | None = None, warehouse: str | None = None,
+                           **options: str) -> DataFrame:
+    """Land the columns and row counts of stored datasets as one catalog extract and return it.
+
+    ``datasets`` maps names to paths, by default everything in ``tables_dir``;
+    ``source`` and ``options`` tell Spark how they are stored.
+    """
+    wh = stages.Warehouse(warehouse or new_work_dir(spark, "extract_source_catalog"))
+    found = source_catalog(spark, datasets or datasets_in(spark, tables_dir), source, **options)
+    return stages.land_source_catalog(spark, wh, found, run_id or time.strftime("%Y%m%d_%H%M%S", time.gmtime()))
+
+
+def run_custom_sql_scripts(spark: SparkSession, tables_dir: str, folder: str, mode: str = "output",
+                           warehouse: str | None = None) -> DataFrame:
+    """Run a folder of SQL scripts of one's own over ``unified_jobs`` and return the last one's table."""
+    wh = stages.Warehouse(warehouse or new_work_dir(spark, "run_custom_sql_scripts"))
+    tables = stages.run_sql_folder(spark, wh, folder, mode, {"unified_jobs": Inputs(spark, tables_dir).unified})
+    if not tables:
+        raise FileNotFoundError(f"no SQL scripts in {folder}")
+    return list(tables.values())[-1]

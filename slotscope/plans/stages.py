@@ -9,6 +9,7 @@ restarted run can skip finished stages.
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from slotscope.operators import quality, recommend, unify, usage
 from slotscope.operators.catalog import SNAP_KEY
 from slotscope.session import new_work_dir
 from slotscope.sources import landing
+from slotscope.sources.tables import rename_columns
 
 SCRIPTS_DIR = Path(__file__).parent / "scripts"
 SQL_MODES = ("input", "output")
@@ -36,6 +38,8 @@ class Warehouse:
     landing_catalog: str = field(init=False)
     history_jobs: str = field(init=False)
     history_catalog: str = field(init=False)
+    landing_source_catalog: str = field(init=False)
+    history_source_catalog: str = field(init=False)
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -43,6 +47,8 @@ class Warehouse:
         self.landing_catalog = f"{self.root}/landing/catalog"
         self.history_jobs = f"{self.root}/history/jobs"
         self.history_catalog = f"{self.root}/history/catalog"
+        self.landing_source_catalog = f"{self.root}/landing/source_catalog"
+        self.history_source_catalog = f"{self.root}/history/source_catalog"
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -108,6 +114,25 @@ def extract_catalog(spark: SparkSession, wh: Warehouse, table_snapshots: DataFra
                                 run_id))
 
 
+def land_source_catalog(spark: SparkSession, wh: Warehouse, catalog: DataFrame, run_id: str) -> DataFrame:
+    """Archive the earlier landing, then land ``catalog`` as run ``run_id``."""
+    landing.archive_extracts(spark, wh.landing_source_catalog, wh.history_source_catalog, schemas.SOURCE_CATALOG)
+    landing.land_extract(catalog, wh.landing_source_catalog, run_id)
+    return landing.read_landed(spark, wh.landing_source_catalog, schemas.SOURCE_CATALOG, run_id).drop("run_id")
+
+
+def import_jobs(spark: SparkSession, wh: Warehouse, source: DataFrame, mapping: Mapping[str, str],
+                run_id: str) -> DataFrame:
+    """Land a job log with other column names as the extract ``run_id``; see :func:`rename_columns`.
+
+    The mapping is checked first, so a wrong one leaves the landing as it is.
+    """
+    jobs = rename_columns(source, schemas.QUERY_JOBS, mapping, required=("job_id", "creation_time"))
+    landing.archive_extracts(spark, wh.landing_jobs, wh.history_jobs, schemas.QUERY_JOBS)
+    landing.land_extract(jobs, wh.landing_jobs, run_id)
+    return landing.read_landed(spark, wh.landing_jobs, schemas.QUERY_JOBS, run_id).drop("run_id")
+
+
 # ---- staging ---------------------------------------------------------------
 
 def load_staging(spark: SparkSession, wh: Warehouse, jobs: DataFrame, logs_runs: DataFrame,
@@ -150,6 +175,28 @@ def run_sql_stage(spark: SparkSession, wh: Warehouse, mode: str,
     return results
 
 
+def run_sql_folder(spark: SparkSession, wh: Warehouse, folder: str, mode: str,
+                   inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Run all scripts of one folder, which may be any that Spark can open, in name order.
+
+    Scripts are named and their results kept as in :func:`run_sql_stage`. They see the
+    ``inputs`` by name. ``mode`` is input or output, and results are written below a
+    folder of that name. The first error stops the stage.
+    """
+    if mode not in SQL_MODES:
+        raise ValueError(f"mode must be one of {SQL_MODES}, not {mode!r}")
+    for name, table in inputs.items():
+        table.createOrReplaceTempView(name)
+    results: dict[str, DataFrame] = {}
+    for name in landing.names_in(spark, folder):
+        if name.endswith(".sql"):
+            table = name[:-4].split("_", 1)[1]
+            text = landing.read_text_file(spark, f"{folder.rstrip('/')}/{name}")
+            results[table] = write_table(spark.sql(text), wh.table(f"{mode}/{table}"))
+            results[table].createOrReplaceTempView(table)
+    return results
+
+
 def register_staging(spark: SparkSession, wh: Warehouse) -> None:
     for name in ("staging_jobs", "staging_tables", "staging_columns"):
         spark.read.parquet(wh.table(name)).createOrReplaceTempView(name)

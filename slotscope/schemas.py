@@ -110,6 +110,15 @@ RUN_LOG_LINES = StructType([
     StructField("line", StringType()),
 ])
 
+# Catalog metadata read from the datasets themselves.
+SOURCE_CATALOG = StructType([
+    StructField("table_name", StringType()),
+    StructField("column_name", StringType()),
+    StructField("ordinal_position", IntegerType()),
+    StructField("data_type", StringType()),
+    StructField("row_count", LongType()),
+])
+
 BY_NAME = {
     "query_jobs": QUERY_JOBS,
     "extract_runs": EXTRACT_RUNS,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,16 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
 def saved(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it from the shared folder from then on.
 
-    Spark computes a checkpoint twice, once to count and once to write; the
-    blocks kept meanwhile on the executors' disks spare the second time.
     Spark removes the files when nothing refers to them any more.
     """
     shared_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.DISK_ONLY)
-    try:
-        return kept.checkpoint()
-    finally:
-        kept.unpersist()
+    return df.checkpoint()
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

@@ -24,6 +24,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, in order; hidden ones are left out."""
+    fs, p = _fs_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(name for name in names if name[0] not in "._")
+
+
 def newest_files(spark: SparkSession, root: str) -> dict[str, int]:
     """Modification time of the newest Parquet file of each run folder below ``root``."""
     if not path_exists(spark, root):
@@ -113,4 +120,8 @@ def archive_extracts(spark: SparkSession, landing_root: str, history_root: str,
     landed = read_landed(spark, landing_root, schema).where(F.col("run_id").isin(changed))
     cols = [f.name for f in schema.fields if f.name != "run_id"]
     write_partitioned(landed.select(*cols, "run_id"), history_root, "run_id")
+    filled = {r[0] for r in landed.select("run_id").distinct().collect()}
+    for run in set(changed) - filled:
+        # Writing by partition leaves out runs without rows, which may have had some before.
+        land_extract(landed.limit(0), history_root, run)
     return True

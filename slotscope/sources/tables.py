@@ -50,6 +50,24 @@ def map_columns(df: DataFrame, schema: StructType, mapping: Mapping[str, str] |
          else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def rename_columns(df: DataFrame, schema: StructType, mapping: Mapping[str, str],
+                   required: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the columns and types of ``schema``, by a mapping from them to those of ``df``.
+
+    Columns of ``schema`` without a mapping are null and columns of ``df`` outside of it
+    are ignored, whatever their names. A mapping that leaves out a ``required`` column,
+    or names one that either side lacks, is an error.
+    """
+    if missing := [c for c in required if c not in mapping]:
+        raise ValueError(f"no source column for {', '.join(missing)}")
+    if unknown := sorted(set(mapping) - set(schema.names)):
+        raise ValueError(f"mapped columns that the table doesn't have: {', '.join(unknown)}")
+    if absent := sorted(set(mapping.values()) - set(df.columns)):
+        raise ValueError(f"the source has no column {', '.join(absent)}")
+    return df.select(*[(F.col(f"`{mapping[f.name]}`") if f.name in mapping else F.lit(None)).cast(f.dataType)
+                       .alias(f.name) for f in schema.fields])
+
+
 def read_source(spark: SparkSession, name: str, source: str, mapping: Mapping[str, str] | None = None,
                 **options: str) -> DataFrame:
     """Input table ``name`` (such as query_jobs or table_snapshots) from any Spark source.

@@ -102,3 +102,16 @@ def test_run_alerts_once_per_failed_run(spark):
     lines = spark.createDataFrame(failed + good, schemas.RUN_LOG_LINES)
     summary = runlog.summarize_runs(runlog.parse_run_log(lines)).where("status = 'FAILURE'").first()
     assert summary.end_ts == a.end_ts
+
+
+def test_streams_go_on_after_an_empty_first_batch(spark):
+    work = tempfile.mkdtemp(prefix="slotscope-stream-")
+    jobs = sample_jobs(spark)
+    jobs.limit(0).coalesce(1).write.mode("append").parquet(f"{work}/source")
+    for _ in range(2):
+        sj.run_job_ingest(spark, f"{work}/source", f"{work}/wh", f"{work}/ck", windows=("cost", "failures")).awaitTermination()
+        jobs.write.mode("append").parquet(f"{work}/source")
+    assert sj.read_unified(sj.jobs_table(spark, f"{work}/wh/unified_jobs")).count() == expected_unified(jobs).count()
+    lines = spark.createDataFrame([], schemas.RUN_LOG_LINES)
+    lines.coalesce(1).write.parquet(f"{work}/lines")
+    sj.run_log_alerts(spark, f"{work}/lines", f"{work}/alerts", f"{work}/ck2").awaitTermination()
