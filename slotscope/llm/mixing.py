@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: Documents per part; the part in which a share fills up is packed by one task.
 DOCS_PER_PART = 2_000
 MAX_PATTERNS = 100_000
+#: Marks the start of a path; a source's name may be null, so None can't.
+START = object()
 
 
 def capped_targets(sizes: dict, weights: dict, total: float, limit: float) -> dict:
@@ -51,7 +53,7 @@ def route(patterns: dict[tuple, int], quotas: dict, repeats: int) -> dict[tuple,
     left, free = dict(quotas), {p: 0 for p in patterns}
 
     def path(start: tuple) -> list | None:
-        came, queue = {start: None}, deque([start])
+        came, queue = {start: START}, deque([start])
         while queue:
             node = queue.popleft()
             for s in node:
@@ -60,7 +62,7 @@ def route(patterns: dict[tuple, int], quotas: dict, repeats: int) -> dict[tuple,
                 came[s] = node
                 if left[s] > 0:
                     steps = [s]
-                    while came[steps[-1]] is not None:
+                    while came[steps[-1]] is not START:
                         steps.append(came[steps[-1]])
                     return steps[::-1]
                 for p in users[s]:

@@ -101,6 +101,20 @@ def test_mix_reaches_targets(spark):
     assert abs(sum(r["size"] * r["copies"] for r in found) - 1600) <= 13
 
 
+def test_routes_fill_quotas_within_repeats():
+    rng = np.random.default_rng(11)
+    names = [None, "a", "b", "c"]
+    for _ in range(200):
+        patterns = {tuple(s for s in names if rng.random() < 0.5) or ("a",): int(rng.integers(1, 9)) for _ in range(4)}
+        quotas, repeats = {s: int(rng.integers(0, 15)) for s in names}, int(rng.integers(1, 4))
+        taken = route(patterns, quotas, repeats)
+        assert all(0 <= taken[p] <= repeats * size for p, size in patterns.items())
+        # The most that can flow is the least over all cuts: sources on one side, the patterns they can't take on the other.
+        cuts = [sum(quotas[s] for s in own) + sum(repeats * size for p, size in patterns.items() if not own.issuperset(p))
+                for k in range(16) for own in [{s for i, s in enumerate(names) if k >> i & 1}]]
+        assert sum(taken.values()) == min(cuts)
+
+
 def test_nearest_is_exact_on_few_vectors(spark):
     vectors = np.random.default_rng(6).normal(size=(60, 8))
     vectors[7] = vectors[3]
