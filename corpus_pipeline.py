@@ -16,7 +16,7 @@ from slotscope.llm.near_duplicates import Similarity, near_duplicates
 from slotscope.llm.pieces import encode
 from slotscope.llm.queries import WORD, mix_documents
 from slotscope.llm.repeated_spans import remove_repeats
-from slotscope.session import new_work_dir
+from slotscope.session import new_work_dir, saved
 
 
 def with_text_length(docs: DataFrame) -> DataFrame:
@@ -48,10 +48,12 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    mixed = mix_documents(sized).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
-        .select(*docs.columns)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    key = F.struct("doc_id", "source", size.alias("size"))
+    copies = mix_documents(saved(docs.select(key.alias("key")).select("key.*"))).where("copies > 0").select(
+        F.struct("doc_id", "source", "size").alias("key"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(copies.distinct(), "key").select("row", F.explode("copies")).select("row.*")
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

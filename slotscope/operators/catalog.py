@@ -63,7 +63,7 @@ def catalog_scd_history(table_snapshots: DataFrame) -> DataFrame:
     snaps = (table_snapshots.dropDuplicates(SNAP_KEY)
              .select(*SNAP_KEY, "snapshot_time", "table_type", "partition_column",
                      "clustering_columns", "ddl")
-             .join(F.broadcast(runs.select("snapshot_run_id", "_run_no", "_next_run_time")),
+             .join(runs.select("snapshot_run_id", "_run_no", "_next_run_time"),
                    "snapshot_run_id"))
     w = Window.partitionBy(*TABLE_KEY).orderBy("_run_no")
     defn = F.struct("table_type", "partition_column", "clustering_columns", "ddl")

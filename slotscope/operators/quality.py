@@ -31,7 +31,7 @@ def validity_checks() -> list[tuple[str, Column]]:
         ("start_before_creation", F.col("start_time") < F.col("creation_time")),
         ("end_before_start", F.col("end_time") < F.col("start_time")),
         ("done_without_end", (F.col("state") == "DONE") & F.col("end_time").isNull()),
-        ("query_without_text", (F.col("job_type") == "QUERY") & _blank("query")),
+        ("query_without_text", (F.col("job_type") == "QUERY") & ~F.coalesce(F.col("query").rlike(r"\S"), F.lit(False))),
         ("negative_bytes", (F.col("total_bytes_processed") < 0) | (F.col("total_bytes_billed") < 0)
          | (F.col("total_slot_ms") < 0)),
         ("unknown_run", F.col("_known_run").isNull()),
@@ -44,10 +44,10 @@ STAGING_CHECKS = ["empty_job_id", "bad_state", "start_before_creation", "end_bef
 
 def with_known_run(jobs: DataFrame, logs_runs: DataFrame) -> DataFrame:
     """Flag rows whose extract_run_id is a logs run of the manifest. The
-    manifest holds a few rows per day, so it is broadcast."""
+    manifest holds a few rows per day, so Spark broadcasts it by its size."""
     runs = logs_runs.select(F.col("run_id").alias("extract_run_id"),
                             F.lit(True).alias("_known_run")).distinct()
-    return jobs.join(F.broadcast(runs), "extract_run_id", "left")
+    return jobs.join(runs, "extract_run_id", "left")
 
 
 def quarantine_invalid_jobs(jobs: DataFrame, logs_runs: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def late_arriving_jobs(jobs: DataFrame, logs_runs: DataFrame) -> DataFrame:
                             "window_end").dropDuplicates(["extract_run_id"])
     rows = jobs.select("job_id", "extract_run_id", "creation_time", "state", "extracted_at") \
         .dropDuplicates(["job_id", "extract_run_id"])
-    joined = rows.join(F.broadcast(runs), "extract_run_id")
+    joined = rows.join(runs, "extract_run_id")
     before = F.col("window_start").isNotNull() & (F.col("creation_time") < F.col("window_start"))
     after = F.col("window_end").isNotNull() & (F.col("creation_time") >= F.col("window_end"))
     return joined.where(before | after).select(

@@ -39,6 +39,6 @@ def number_sorted(df: DataFrame, group_col: str, order: Sequence[Column], name:
     numbered = with_part.join(F.broadcast(offsets), "_part").withColumn(
         "_g", F.col("_off") + F.col("_pos"))
     starts = numbered.groupBy(group_col).agg(F.min("_g").alias("_g0"))
-    return (numbered.join(F.broadcast(starts), group_col)
+    return (numbered.join(starts, group_col)
             .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
             .drop("_mid", "_part", "_pos", "_off", "_g", "_g0"))

@@ -9,7 +9,7 @@ WITH j AS (
   UNION ALL SELECT job_id, extract_run_id, creation_time, 'end_before_start' FROM j WHERE end_time < start_time
   UNION ALL SELECT job_id, extract_run_id, creation_time, 'done_without_end' FROM j WHERE state = 'DONE' AND end_time IS NULL
   UNION ALL SELECT job_id, extract_run_id, creation_time, 'query_without_text' FROM j
-    WHERE job_type = 'QUERY' AND (query IS NULL OR trim(query) = '')
+    WHERE job_type = 'QUERY' AND (query IS NULL OR NOT regexp_matches(query, '\S'))
   UNION ALL SELECT job_id, extract_run_id, creation_time, 'negative_bytes' FROM j
     WHERE total_bytes_processed < 0 OR total_bytes_billed < 0 OR total_slot_ms < 0
   UNION ALL SELECT job_id, extract_run_id, creation_time, 'unknown_run' FROM j WHERE NOT known
