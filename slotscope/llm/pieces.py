@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from slotscope.llm.words import text_slices
+from slotscope.llm.words import BLOCK, text_slices
 
 UNIT = re.compile(" +[^ ]*")
 #: Distinct units that a worker remembers, none of over UNIT_CHARS characters.
@@ -61,17 +61,17 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text, as packed bytes."""
-        return [b"".join(self._unit(unit) for unit in UNIT.findall(" " + text)) if text else b"" for text in texts]
-
-    def _unit(self, unit: str) -> bytes:
-        """Packed ids of a unit, which short ones are remembered with."""
-        packed = self.units.get(unit)
-        if packed is None:
-            packed = np.array(self.model.encode(unit[1:]), np.int32).tobytes()
-            if len(unit) <= UNIT_CHARS:
-                if len(self.units) >= CACHE_UNITS:
-                    self.units = self._no_units()
-                self.units[unit] = packed
+        split = [UNIT.findall(" " + text) if text else [] for text in texts]
+        wanted = {unit for units in split for unit in units}
+        if len(self.units) + len(wanted) > CACHE_UNITS:
+            self.units = self._no_units()
+        new = [unit for unit in wanted if unit not in self.units]
+        for unit, ids in zip(new, self.model.encode([unit[1:] for unit in new], num_threads=1)):
+            self.units[unit] = np.array(ids, np.int32).tobytes()
+        packed = [b"".join(map(self.units.__getitem__, units)) for units in split]
+        for unit in new:
+            if len(unit) > UNIT_CHARS:
+                del self.units[unit]
         return packed
 
     def gives_back(self, packed: bytes, text: str) -> bool:
@@ -196,7 +196,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids
                            *[T.StructField(flag, T.BooleanType()) for flag in flags]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, BLOCK):
             values, known = batch.column(place), encoder(model)
             texts = [x or "" for x in values.to_pylist()]
             packed = known.encode(texts)
