@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotscope.operators import patterns as pat
 from slotscope.operators import recommend as rec
-from slotscope.operators import unify
+from slotscope.operators import unify, views
 from slotscope.operators import usage as use
 from slotscope.plans import stages
 from slotscope.plans.inputs import Inputs
@@ -156,3 +156,9 @@ def recommendation_diff(spark: SparkSession, tables_dir: str,
 def table_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query cost split evenly over the tables each query reads."""
     return use.table_cost_share(Inputs(spark, tables_dir).query_jobs)
+
+
+def materialized_view_candidates(spark: SparkSession, tables_dir: str, per_join: int = 3) -> DataFrame:
+    """Views whose groups would answer many query patterns, with what those cost so far."""
+    i = Inputs(spark, tables_dir)
+    return views.materialized_view_candidates(i.patterned_once, i.current_columns, per_join)

@@ -1,11 +1,11 @@
-"""Refresh chains, reservation load and definition changes, with rows worked out by hand."""
+"""Refresh chains, reservation load, definition changes and views, with rows worked out by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from slotscope import schemas
-from slotscope.operators import capacity, definitions, refreshes
+from slotscope.operators import capacity, definitions, patterns, refreshes, views
 
 DAY = dt.datetime(2026, 10, 1)
 
@@ -73,3 +73,25 @@ def test_queries_count_on_their_side_of_a_change(spark):
                ("c", 24 * 18, 500, ["t"], None, {"error_result": {"reason": "x"}}))
     found = {r["snapshot_run_id"]: tuple(r)[6:] for r in definitions.definition_change_effect(log, snapshots).collect()}
     assert found == {"r2": (True, 1, 2, 0, 1, 100.0, 10.0), "r4": (False, 2, 0, 1, 0, 10.0, None)}
+
+
+def test_views_answer_patterns_and_count_them_once(spark):
+    # Made-up queries on a table t of day, city, shop and price.
+    texts = {"city": "SELECT t.city AS c, sum(t.price) FROM d.t WHERE day > 5 GROUP BY t.city",
+             "day": "select day, avg(price), count(distinct shop) from d.t group by day",
+             "total": "select count(*) from d.t where city = 'x'",
+             "nested": "select city, sum(abs(price)) from d.t group by city",
+             "window": "select city, sum(price) over (partition by day) from d.t",
+             "literal": "select city, sum(price * 2) from d.t group by city"}
+    log = jobs(spark, *[(name, 1, 2, ["t"], None, {
+        "query": text, "statement_type": "SELECT", "total_bytes_processed": 2 ** i, "total_slot_ms": 1})
+        for i, (name, text) in enumerate(texts.items())])
+    raw = log.select(*schemas.QUERY_JOBS.names)
+    columns = spark.createDataFrame([("r", "p", "d", "t", c, i, "STRING", "YES", "NO", None)
+                                     for i, c in enumerate(["day", "city", "shop", "price"], 1)], schemas.COLUMN_SNAPSHOTS)
+    jobs_by_pattern = patterns.patterned_jobs(raw)
+    names = {r["pattern_id"]: r["job_id"] for r in jobs_by_pattern.collect()}
+    found = {r["place"]: (r["dimensions"], r["measures"], {names[p] for p in r["pattern_ids"]}, r["saved_bytes"])
+             for r in views.materialized_view_candidates(jobs_by_pattern, columns).collect()}
+    assert found == {1: (["city", "day"], ["count(*)", "sum(price)"], {"city", "total"}, 5),
+                     2: (["day", "shop"], ["count(price)", "sum(price)"], {"day"}, 2)}

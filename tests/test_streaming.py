@@ -12,6 +12,7 @@ from frames import assert_same, spark_rows
 from slotscope import schemas
 from slotscope.operators import runlog, unify
 from slotscope.streaming import jobs as sj
+from slotscope.streaming import silence
 from slotscope.streaming.merge import PartitionedTable
 
 T0 = dt.datetime(2026, 10, 1, 9, 0, 0)
@@ -115,3 +116,22 @@ def test_streams_go_on_after_an_empty_first_batch(spark):
     lines = spark.createDataFrame([], schemas.RUN_LOG_LINES)
     lines.coalesce(1).write.parquet(f"{work}/lines")
     sj.run_log_alerts(spark, f"{work}/lines", f"{work}/alerts", f"{work}/ck2").awaitTermination()
+
+
+def test_silent_runs_alert_once_over_restarts(spark):
+    # Made-up log lines: a stops for good, b ends well, c stops and later goes on.
+    def line(run, no, time, message):
+        return f"gs://b/logs/pipeline_execution_20261001_00000{run}.log", no, f"[2026-10-01 {time}] [INFO] {message}"
+
+    batches = [[line(1, 1, "00:00:00", "STEP 1 of 7: Install"), line(2, 1, "00:10:00", "STEP 1 of 7: Install")],
+               [line(3, 1, "00:30:00", "begin"), line(2, 2, "00:40:00", "Status: SUCCESS - done")],
+               [line(3, 2, "01:00:00", "STEP 2 of 7: Load")],
+               [line(1, 1, "00:00:00", "STEP 1 of 7: Install"), line(3, 3, "02:00:01", "more"), line(3, 4, "05:00:00", "more")]]
+    work, counts = tempfile.mkdtemp(prefix="slotscope-silent-"), []
+    for batch in batches:
+        spark.createDataFrame(batch, schemas.RUN_LOG_LINES).coalesce(1).write.mode("append").parquet(f"{work}/source")
+        silence.silent_run_alerts(spark, f"{work}/source", f"{work}/alerts", f"{work}/ck").awaitTermination()
+        counts.append(silence.read_alerts(spark, f"{work}/alerts").count())
+    found = {r["run_id"][-1]: (r["silent_since"], r["last_step"]) for r in silence.read_alerts(spark, f"{work}/alerts").collect()}
+    day = dt.datetime(2026, 10, 1)
+    assert found == {"1": (day, 1), "3": (day + dt.timedelta(hours=1), 2)} and counts == [0, 0, 0, 2]
