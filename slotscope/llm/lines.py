@@ -42,7 +42,8 @@ class LineRules:
     ``max_exclamations`` exclamation marks a word, if at least ``max_capitals``
     of its unaccented letters are capitals (lines of four words or more), if it
     has at most ``menu_words`` words and no closing punctuation, or if it holds
-    boilerplate. A document goes if it has fewer than ``min_words`` words, if
+    boilerplate and at most ``notice_words`` words for each phrase; longer lines
+    only mention it. A document goes if it has fewer than ``min_words`` words, if
     over ``max_repeated`` of them lie in repeated three-word windows, or if
     the removed lines held over ``max_loss`` of its characters in words.
     """
@@ -53,6 +54,7 @@ class LineRules:
     max_exclamations: float = 0.5
     max_capitals: float = 0.8
     menu_words: int = 3
+    notice_words: int = 40
     max_loss: float = 0.5
 
 
@@ -102,7 +104,8 @@ def judge(text: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], np.n
         | (of_lines(data == ord("!")) > rules.max_exclamations * np.maximum(line_words, 2)) \
         | ((line_words >= 4) & (capitals >= rules.max_capitals * (capitals + small)) & (capitals > 0)) \
         | ((line_words <= rules.menu_words) & ~IS_END[data[last_word_end]])
-    removed |= boilerplate(text, offsets, line_at)
+    phrases = boilerplate(text, offsets, line_at)
+    removed |= (phrases > 0) & (line_words <= rules.notice_words * phrases)
     removed &= filled
     line_chars = of_lines(chars)
     word_chars = W.per_row(line_chars, first_line)
@@ -120,15 +123,15 @@ def judge(text: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], np.n
 
 
 def boilerplate(text: pa.Array, offsets: np.ndarray, line_at: np.ndarray) -> np.ndarray:
-    """Which lines hold one of the boilerplate phrases."""
-    found = np.zeros(len(line_at), bool)
+    """How many boilerplate phrases each line holds."""
+    found = np.zeros(len(line_at), np.int64)
     hits = pc.fill_null(pc.match_substring_regex(text, "|".join(BOILERPLATE), ignore_case=True), False)
     for row in np.flatnonzero(hits.to_numpy(zero_copy_only=False)):
         raw = text[int(row)].as_py().encode().lower()
         for phrase in BOILERPLATE:
             at = raw.find(phrase.encode())
             while at >= 0:
-                found[np.searchsorted(line_at, offsets[row] + at, "right") - 1] = True
+                found[np.searchsorted(line_at, offsets[row] + at, "right") - 1] += 1
                 at = raw.find(phrase.encode(), at + 1)
     return found
 

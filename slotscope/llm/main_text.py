@@ -26,7 +26,8 @@ RAW = frozenset("script style noscript template iframe svg textarea title select
 #: Tags that an opening tag of the same group closes.
 SAME_LEVEL = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
               "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)",
+#: Quotes hide a > only where they open a value, so a stray one doesn't.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)",
                    re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PART = re.compile(r"[a-z]+")
@@ -82,12 +83,18 @@ def blocks(page: str) -> list[Block]:
         elif name not in VOID:
             if stack and stack[-1][0] in SAME_LEVEL.get(name, ()):
                 stack.pop()
-            words = PART.findall(" ".join("".join(m) for m in NAMES.findall(tag[3])).lower()) if tag[3] else ()
-            stack.append((name, (f"in {name}", *(f"named {w}" for w in words))))
+            named = " ".join("".join(m) for m in NAMES.findall(tag[3])).lower().split() if tag[3] else ()
+            stack.append((name, (f"in {name}", *(feature for own in named for feature in name_features(own)))))
     close()
     return found
 
 
+def name_features(name: str) -> list[str]:
+    """What a class, id or role says: its last word names the thing, those before only qualify it."""
+    parts = PART.findall(name)
+    return [f"named {parts[-1]}", *(f"of {p}" for p in parts[:-1])] if parts else []
+
+
 def describe(text: str, linked: int, stack: list[tuple[str, tuple[str, ...]]]) -> list[str]:
     words = text.count(" ") + 1
     features = {"any", f"words {min(words, 64).bit_length()}", f"links {min(4, 4 * linked // len(text))}",
@@ -168,6 +175,10 @@ def labelled_pages(count: int, seed: int = 0) -> Iterator[list[tuple[str, bool]]
         inside = noise("comments") if rng.random() < 0.2 else []
         opening = rng.choice(["article", "article", "main", 'div class="content"', 'div class="post"', "td", "div",
                               'div class="article-body"', 'div id="main"', 'div class="entry"', 'section class="story"'])
+        if rng.random() < 0.25:
+            # Article classes such as header-image or has-sidebar-left mention other parts of a page.
+            part = rng.choice("header footer nav menu sidebar comment ad share cookie banner".split())
+            opening = f'div class="{part}-{words(1, 1)} {rng.choice(["post", "content", "story", "entry"])}"'
         page += [(f"<{opening}>", False), *body(), *inside, (f"</{opening.split()[0]}>", False)]
         for kind in ("comments", "side", "advert", "form", "share", "menu", "footer", "notice"):
             page += noise(kind) if rng.random() < 0.4 else []

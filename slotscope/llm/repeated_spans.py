@@ -23,20 +23,20 @@ CLOSING = np.zeros(256, bool)
 CLOSING[list(b".!?")] = True
 
 
-def sentence_starts(data: np.ndarray, word_at: np.ndarray, first: np.ndarray) -> np.ndarray:
+def sentence_starts(data: np.ndarray, word_at: np.ndarray, first: np.ndarray, pasted: bool) -> np.ndarray:
     """Indices of the words that begin a sentence, and the number of words at the end.
 
-    A sentence begins with a row or line, behind a word that ends in a full
-    stop, exclamation or question mark, and with a capital letter (A to Z and
-    the accented Latin ones), so that a passage pasted into the middle of a
-    sentence has a start of its own.
+    A sentence begins with a row or line and behind a word that ends in a full
+    stop, exclamation or question mark. With ``pasted`` it also begins with a
+    capital letter (A to Z and the accented Latin ones), so that a passage pasted
+    into the middle of a sentence has a start of its own.
     """
     n = len(word_at)
     begins = np.zeros(n + 1, bool)
     if n:
         lead = data[word_at]
         follow = data[np.minimum(word_at + 1, len(data) - 1)]
-        begins[:n] = ((lead >= 65) & (lead <= 90)) | ((lead == 0xC3) & (follow >= 0x80) & (follow <= 0x9E))
+        begins[:n] = pasted & (((lead >= 65) & (lead <= 90)) | ((lead == 0xC3) & (follow >= 0x80) & (follow <= 0x9E)))
         inside = ~W.WHITE[data]
         ends = np.flatnonzero(inside & np.append(~inside[1:], True))
         last = ends[np.minimum(np.searchsorted(ends, word_at), len(ends) - 1)]
@@ -47,10 +47,10 @@ def sentence_starts(data: np.ndarray, word_at: np.ndarray, first: np.ndarray) ->
     return np.flatnonzero(begins)
 
 
-def runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+def runs(data: np.ndarray, offsets: np.ndarray, min_words: int, pasted: bool) -> tuple[np.ndarray, ...]:
     """Hash, row, first word and end word of every run; also each row's first word and word starts."""
     words, word_at, first = W.word_hashes(data, offsets, lower=True)
-    starts = sentence_starts(data, word_at, first)
+    starts = sentence_starts(data, word_at, first, pasted)
     row = np.searchsorted(first, starts[:-1], "right") - 1
     after = starts[np.minimum(np.searchsorted(starts, starts[:-1] + min_words), len(starts) - 1)]
     fits = (after >= starts[:-1] + min_words) & (after <= first[row + 1])
@@ -66,12 +66,12 @@ def runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndar
     return W.span_hashes(words, begin, end), np.searchsorted(first, begin, "right") - 1, begin, end, first, word_at
 
 
-def sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
+def sentence_runs(docs: DataFrame, min_words: int, pasted: bool) -> DataFrame:
     """(hash, id, start, stop) of each run of (id, text), with words counted from the text's first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.text_slices(batches, "text"):
-            hashes, row, begin, end, first, _ = runs(*W.text_bytes(batch.column("text")), min_words)
+            hashes, row, begin, end, first, _ = runs(*W.text_bytes(batch.column("text")), min_words, pasted)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), batch.column("id").take(pa.array(row)),
                  pa.array((begin - first[row]).astype(np.int32)), pa.array((end - first[row]).astype(np.int32))],
@@ -81,14 +81,14 @@ def sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(run, f"hash long, id {kind}, start int, stop int")
 
 
-def without_spans(raw: bytes, spans: list[dict], min_words: int) -> tuple[str, int]:
+def without_spans(raw: bytes, spans: list[dict], min_words: int, pasted: bool) -> tuple[str, int]:
     """The text without the words of its spans, and how many those are.
 
     Spans whose hash isn't found at their place belong to another row of the
     same id and don't count.
     """
     data = np.frombuffer(raw, np.uint8)
-    hashes, _, begin, end, _, word_at = runs(data, np.array([0, len(data)]), min_words)
+    hashes, _, begin, end, _, word_at = runs(data, np.array([0, len(data)]), min_words, pasted)
     own = {(int(b), int(e), int(h)) for b, e, h in zip(begin, end, hashes.view(np.int64))}
     gone = np.zeros(len(word_at) + 1, np.int64)
     for s in spans:
@@ -105,7 +105,7 @@ def without_spans(raw: bytes, spans: list[dict], min_words: int) -> tuple[str, i
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   min_words: int = 20, count: str = "removed_words") -> DataFrame:
+                   min_words: int = 20, count: str = "removed_words", pasted: bool = True) -> DataFrame:
     """``docs`` with every non-first repeated span removed from ``text``.
 
     Of equal runs of sentences, of ``min_words`` words or more, the one in the
@@ -113,11 +113,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     regard to A-Z case and spacing. The new column ``count`` tells how many
     words a text lost; one of that name in ``docs`` is replaced. All rows and
     other columns stay. Null texts stay null. Rows with a null id are neither
-    compared nor changed. Equal rows of one id count as one document.
+    compared nor changed. Equal rows of one id count as one document. An empty
+    table gives an empty result.
+
+    With ``pasted``, a passage may begin with a capital letter in the middle of a
+    sentence, and what the document has before it stays there. Without it, only
+    whole sentences go, and passages pasted into a sentence lose less.
     """
     docs = docs.drop(count)
     found = sentence_runs(docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).alias("id"), F.col(text).alias("text")), min_words)
+        F.col(doc_id).alias("id"), F.col(text).alias("text")), min_words, pasted)
     # Saved, so that the join shuffles both sides anew and can split the runs of a very common hash.
     repeated = saved(found.groupBy("hash").agg(
         F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last")
@@ -136,7 +141,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             if len(hit):
                 changed = values.to_pylist()
                 for r in hit.tolist():
-                    changed[r], lost[r] = without_spans((changed[r] or "").encode(), spans[r].as_py(), min_words)
+                    changed[r], lost[r] = without_spans((changed[r] or "").encode(), spans[r].as_py(), min_words, pasted)
                 values = pa.array(changed, values.type)
             columns = batch.columns[:-1]
             columns[place] = values

@@ -36,7 +36,7 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
     return known.join(first, "digest", "left").select(
         "page_id", "url", "html", "bytes", "digest",
-        F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
 
 
 def record(page: dict) -> bytes:
@@ -46,7 +46,7 @@ def record(page: dict) -> bytes:
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n" \
             + f"Content-Length: {len(payload)}\r\n\r\n".encode() + (b"" if again else payload)
     fields = [("WARC-Type", "revisit" if again else "response"),
-              ("WARC-Record-ID", f"<urn:page:{page['page_id']}>"), ("WARC-Date", "1970-01-01T00:00:00Z"),
+              ("WARC-Record-ID", f"<urn:page:{'' if page['page_id'] is None else page['page_id']}>"), ("WARC-Date", "1970-01-01T00:00:00Z"),
               ("WARC-Payload-Digest", f"sha256:{page['digest']}"),
               ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
     if page["url"] is not None:
@@ -63,7 +63,9 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Write every row of (page_id, url, html) to archives; returns their (path, bytes).
 
     Of equal payloads of 100 bytes or more the smallest page id is a response and
-    the others are revisits of it. Null html is an empty payload. Each task writes
+    the others, also those without an id, are revisits of it. Null
+    html is an empty payload. Repeated rows give a record each, and an empty table
+    gives no file. Other columns are ignored. Each task writes
     one file of a new name, and only files of finished tasks are returned, so a
     repeated task does no harm. ``folder`` must be open to all executors; without
     it a new one below the session's shared folder is used.
@@ -71,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or new_work_dir(pages.sparkSession, "archives")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, place = fs.FileSystem.from_uri(folder)
+        store, place = open_place(folder)
         store.create_dir(place, recursive=True)
         name, out, size = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
@@ -85,6 +87,11 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     return saved(mark_revisits(pages).mapInArrow(run, "path string, bytes long"))
 
 
+def open_place(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and place of a path; Hadoop's names for S3 count as s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def members(file, size: int, start: int, stop: int) -> Iterator[bytes]:
     """Decoded records whose gzip member starts in [start, stop)."""
     at, window, base = start, b"", start
@@ -136,7 +143,8 @@ def parse(raw: bytes) -> dict:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} doesn't match its digest")
 
     def number(name: str) -> int | None:
-        return int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+        text = fields.get(name, "").strip("<>").rpartition(":")[2]
+        return int(text) if text else None
 
     return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
             "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
@@ -160,7 +168,7 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20, payloads: bool
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                store, place = fs.FileSystem.from_uri(part["path"])
+                store, place = open_place(part["path"])
                 rows, held = [], 0
                 with store.open_input_file(place) as file:
                     for raw in members(file, part["bytes"], part["start"], part["start"] + split_bytes):

@@ -81,6 +81,24 @@ def test_repeated_passage_stays_once(spark):
     assert found == {1: (rows[1][1], 0), 2: ("Own start here. Own end.", 60), 3: (None, 0), 4: ("", 0)}
 
 
+def test_whole_sentences_stay_whole(spark):
+    said = "Maria Silva studied " + made_up(9, 30) + "."
+    rows = [(1, said), (2, f"Another author says that {said} The end of it.")]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    whole = {r["id"]: r["text"] for r in remove_repeats(docs, "id", pasted=False).collect()}
+    assert whole[1] == said and whole[2].startswith("Another author says that Maria Silva studied ")
+    pasted = {r["id"]: r["text"] for r in remove_repeats(docs, "id").collect()}
+    assert pasted == {1: said, 2: "Another author says that The end of it."}
+    assert remove_repeats(docs.limit(0), "id").count() == 0
+
+
+def test_a_long_line_may_mention_a_licence(spark):
+    rows = [(1, f"{made_up(10, 150)} it is licensed under the terms {made_up(11, 150)}"),
+            (2, f"{made_up(12, 90)}\nAll rights reserved. This text is licensed under the usual terms.")]
+    found = clean_lines(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert [r["text"] for r in found] == [rows[0][1], made_up(12, 90)] and all(r["quality"]["kept"] for r in found)
+
+
 def test_shards_move_only_to_the_new_one(spark):
     keys = np.arange(20_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     before, after = jump_hash(keys, 40), jump_hash(keys, 41)
@@ -141,11 +159,13 @@ def test_nearest_finds_different_ids_among_repeated_rows(spark):
 
 def test_archives_give_pages_back(spark):
     page = "<p>" + "é" * 80
-    rows = [(1, "http://a/ü", page), (2, None, page), (3, "x", None), (4, "x", "short"), (5, "x", "short")]
+    rows = [(1, "http://a/ü", page), (2, None, page), (3, "x", None), (4, "x", "short"), (5, "x", "short"),
+            (None, "x", page)]
     files = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
     found = {r["page_id"]: r for r in read_archives(files, split_bytes=97).collect()}
     assert {k: (r["record_type"], r["refers_to"]) for k, r in found.items()} == {
-        1: ("response", None), 2: ("revisit", 1), 3: ("response", None), 4: ("response", None), 5: ("response", None)}
+        1: ("response", None), 2: ("revisit", 1), 3: ("response", None), 4: ("response", None), 5: ("response", None),
+        None: ("revisit", 1)}
     assert found[1]["payload"].decode() == page and found[2]["payload_bytes"] == len(page.encode())
 
 
@@ -195,4 +215,8 @@ def test_main_text_on_held_out_layouts(spark):
     page = "<nav><a href=x>Menu</a></nav><article><p>One &amp; <b>two</b>\n three.<p>Four five six.</article><footer>End"
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     assert [r["text"] for r in main_text(rows, model).collect()] == ["One & two three. Four five six.", "", ""]
+    assert [b.text for b in blocks("""<p class="a"">One<p title=it's>Two<p title='a>b'>Three""")] == ["One", "Two", "Three"]
+    story = "<nav><a href=x>Menu</a></nav><div class='header-image post'><p>One two three. Four five.<p>Six seven eight.</div>"
+    assert [b.text for b, good in zip(blocks(story), model.article(blocks(story))) if good] == [
+        "One two three. Four five.", "Six seven eight."]
     assert [b.text for b in blocks("<script>var t='</p>'</script>a<!-- b")] == ["a"]
