@@ -28,6 +28,10 @@ from slotscope.operators.components import connected_components
 from slotscope.session import saved
 
 
+#: At most so many sets count as common.
+COMMON_SETS = 1000
+
+
 @dataclass(frozen=True)
 class Similarity:
     """What counts as a near duplicate, and how candidates are found.
@@ -213,9 +217,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     signed = saved(sign(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), how))
     usable = signed.where("n_shingles > 0 and id is not null")
-    first = usable.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("class"))
-    classes = usable.select("id", "set_hash", "n_shingles").join(first, ["set_hash", "n_shingles"]) \
-        .select("id", "class")
+    first = saved(usable.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n")))
+    classes = with_classes(usable.select("id", "set_hash", "n_shingles"), first, signed.count())
     distinct = usable.join(first.select(F.col("class").alias("id"), "set_hash", "n_shingles"),
                            ["id", "set_hash", "n_shingles"])
     banded = distinct.select("id", F.explode("band_keys").alias("key"))
@@ -246,6 +249,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def with_classes(rows: DataFrame, first: DataFrame, total: int) -> DataFrame:
+    """(id, class) of each row, ``class`` being the smallest id with the same set.
+
+    Sets that make up over a thousandth of all rows are at most a thousand, so they
+    are broadcast. Their copies stay where they are, instead of meeting in one task.
+    """
+    key = ["set_hash", "n_shingles"]
+    common = first.where(F.col("n") * COMMON_SETS > total).select(*key, F.col("class").alias("common"))
+    marked = rows.join(F.broadcast(common), key, "left")
+    rest = marked.where("common is null").select("id", *key).join(first.select(*key, "class"), key)
+    return marked.where("common is not null").select("id", F.col("common").alias("class")).unionByName(
+        rest.select("id", "class"))
+
+
 def with_sets(docs: DataFrame, how: Similarity) -> DataFrame:
     """(id, set_hash, shingles) of each row, the shingles as packed 64-bit numbers."""
 

@@ -16,7 +16,7 @@ from slotscope.llm.lines import LineRules, clean_lines, judge
 from slotscope.llm.main_text import blocks, label_blocks, labelled_pages, main_text, trained_on_layouts
 from slotscope.llm.mixing import capped_targets, mix_sources, route
 from slotscope.llm.near_duplicates import near_duplicates
-from slotscope.llm.nearest import nearest
+from slotscope.llm.nearest import Collisions, nearest
 from slotscope.llm.pieces import Encoder, cuts, decode, encode, settle
 from slotscope.llm.repeated_spans import remove_repeats
 from slotscope.llm.shards import assign_shards, jump_hash
@@ -146,6 +146,19 @@ def test_nearest_is_exact_on_few_vectors(spark):
         assert [r["vec_id"] for r in found.where(F.col("query_id") == query).orderBy("rank").collect()] == best
 
 
+def test_nearest_by_collisions_recalls_most_neighbours(spark):
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(40, 32))
+    vectors = centres[rng.integers(0, 40, 4_000)] + 0.6 * rng.normal(size=(4_000, 32))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, v array<double>")
+    found: dict[int, set] = {}
+    for r in nearest(rows, "id", "v", F.col("id") % 50 == 0, how=Collisions(vectors_per_block=2_500)).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = [len(found[q] & set(np.argsort(-(unit @ unit[q]))[1:6].tolist())) for q in range(0, 4_000, 50)]
+    assert sum(hits) >= 0.9 * 5 * len(hits)
+
+
 def test_nearest_finds_different_ids_among_repeated_rows(spark):
     vectors = np.random.default_rng(7).normal(size=(40, 8))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
