@@ -6,7 +6,7 @@ groups the patterned jobs, so the regex chain runs once per job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscope.functions.common import count_where, failed, norm_user, sum0, table_fqn, utc_day
@@ -82,6 +82,26 @@ def pattern_daily_trend(patterned: DataFrame) -> DataFrame:
                  F.count_distinct(norm_user()).alias("n_users")))
 
 
+def pattern_cost_trend_weekly(patterned: DataFrame) -> DataFrame:
+    """Bytes and slot time per pattern and week from Monday, with the change from the calendar week before.
+
+    A week without jobs counts as 0. The log's earliest week has none before it,
+    so its changes are null.
+    """
+    weekly = patterned.groupBy("pattern_id", F.to_date(F.date_trunc("week", "creation_time")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_runs"), sum0("total_bytes_processed").alias("total_bytes"), sum0("total_slot_ms").alias("total_slot_ms"))
+    by_pattern = Window.partitionBy("pattern_id").orderBy("week_start")
+    follows = F.lag("week_start").over(by_pattern) == F.date_sub("week_start", 7)
+    first_week = patterned.agg(F.to_date(F.date_trunc("week", F.min("creation_time")))).scalar()
+
+    def change(total: str) -> Column:
+        before = F.when(follows, F.lag(total).over(by_pattern)).otherwise(0)
+        return F.when(F.col("week_start") > F.col("_first"), F.col(total) - before)
+
+    changes = weekly.withColumn("_first", first_week)
+    return changes.withColumns({"bytes_change": change("total_bytes"), "slot_ms_change": change("total_slot_ms")}).drop("_first")
+
+
 def new_patterns_per_day(patterned: DataFrame) -> DataFrame:
     """Patterns seen for the first time on each day, with their runs that day."""
     daily = patterned.groupBy("pattern_id", utc_day("creation_time").alias("day")).agg(

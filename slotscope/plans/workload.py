@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotscope.operators import idleness
 from slotscope.operators import patterns as pat
 from slotscope.operators import recommend as rec
 from slotscope.operators import unify, views
@@ -64,6 +65,16 @@ def pattern_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pat.pattern_daily_trend(Inputs(spark, tables_dir).patterned)
 
 
+def pattern_cost_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly bytes and slot time per query pattern, with the change from the week before."""
+    return pat.pattern_cost_trend_weekly(Inputs(spark, tables_dir).patterned_once)
+
+
+def idle_table_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a table left unread for some days is to be read again."""
+    return idleness.idle_table_return_rate(Inputs(spark, tables_dir).unified)
+
+
 def new_patterns_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pat.new_patterns_per_day(Inputs(spark, tables_dir).patterned_once)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from slotscope import schemas
-from slotscope.operators import capacity, definitions, patterns, refreshes, views
+from slotscope.operators import capacity, definitions, idleness, patterns, refreshes, views
 
 DAY = dt.datetime(2026, 10, 1)
 
@@ -95,3 +95,14 @@ def test_views_answer_patterns_and_count_them_once(spark):
              for r in views.materialized_view_candidates(jobs_by_pattern, columns).collect()}
     assert found == {1: (["city", "day"], ["count(*)", "sum(price)"], {"city", "total"}, 5),
                      2: (["day", "shop"], ["count(price)", "sum(price)"], {"day"}, 2)}
+
+
+def test_open_idle_spells_count_while_they_were_seen(spark):
+    # a is read on days 0, 2 and 2.5, b on day 1; the log ends on day 4.
+    log = jobs(spark, ("a1", 0, 1, ["a", "a"], None), ("a2", 48, 49, ["a"], None), ("a3", 60, 61, ["a"], None),
+               ("b1", 24, 25, ["b"], None), ("end", 96, 97, [], None, {"job_type": "LOAD"}))
+    found = [tuple(r) for r in idleness.idle_table_return_rate(log).orderBy("idle_days").collect()]
+    # Lengths: 2 and 0 with a return; 1 and 3 still open.
+    assert [r[:3] for r in found] == [(0, 4, 1), (1, 3, 0), (2, 2, 1), (3, 1, 0)]
+    assert [round(r[3], 9) for r in found] == [0.625, 0.5, 0.5, 0]
+    assert idleness.idle_table_return_rate(log.limit(0)).count() == 0
