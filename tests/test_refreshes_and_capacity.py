@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from slotscope import schemas
-from slotscope.operators import capacity, definitions, idleness, patterns, refreshes, views
+from slotscope.operators import capacity, definitions, idleness, patterns, refreshes, schedules, views
 
 DAY = dt.datetime(2026, 10, 1)
 
@@ -106,3 +106,14 @@ def test_open_idle_spells_count_while_they_were_seen(spark):
     assert [r[:3] for r in found] == [(0, 4, 1), (1, 3, 0), (2, 2, 1), (3, 1, 0)]
     assert [round(r[3], 9) for r in found] == [0.625, 0.5, 0.5, 0]
     assert idleness.idle_table_return_rate(log.limit(0)).count() == 0
+
+
+def test_refreshes_that_nobody_read_before_the_next(spark):
+    cost = {"total_bytes_processed": 10, "total_slot_ms": 3}
+    log = jobs(spark, ("w1", 0, 1, [], "t", cost), ("w2", 1, 2, [], "t", cost), ("w3", 2, 3, [], "t", cost),
+               ("part", 1, 1.5, [], "t", {"parent_job_id": "w2"}), ("w4", 30, 31, [], "t", cost), ("lone", 0, 1, [], "z"),
+               # r1 starts the moment w1 ends; r2 and r3 look back past midnight.
+               ("r1", 1, 2, ["t"], "_result"), ("r2", 25, 26, ["t", "t"], None), ("r3", 26, 27, ["t"], None),
+               ("early", 0.5, 1, ["t"], None), ("failed", 2.5, 3, ["t"], None, {"error_result": {"reason": "x"}}))
+    found = {r["table_name"]: tuple(r)[3:] for r in schedules.refresh_schedule_fit(log).collect()}
+    assert found == {"t": (4, 1, 10, 3, 3, 22 * 3600.0), "z": (1, 0, 0, 0, 0, None)}
