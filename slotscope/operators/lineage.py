@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from slotscope.functions.common import norm_user, table_fqn
 from slotscope.operators.components import connected_components
+from slotscope.operators.similar_sets import similar_sets
+from slotscope.session import saved
 
 CHECKPOINT_EVERY = 4
 
@@ -158,37 +160,17 @@ def co_usage_components(query_jobs: DataFrame) -> DataFrame:
 def user_similarity(user_tables: DataFrame, min_tables: int = 5, threshold: float = 0.5) -> DataFrame:
     """Pairs of users whose table sets have Jaccard similarity >= threshold.
 
-    Exact all-pairs search with prefix filtering: tables are ordered rarest
-    first, and each user emits only the first |A| - ceil(t |A|) + 1 tables
-    of that order. Two sets with Jaccard >= t always share a table in those
-    prefixes, so candidates come only from shared prefix tables, and common
-    tables, which sit at the end of the order, rarely generate pairs. Every
-    candidate is then checked exactly.
+    Exact: every two users are compared, a block of users with a block of
+    users at a time. Tables go there as numbers, given to them once.
     """
-    ut = user_tables.select("user", "table").distinct()
-    sizes = ut.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    eligible = ut.join(sizes.where(F.col("n") >= min_tables), "user")
-    freq = eligible.groupBy("table").agg(F.count(F.lit(1)).alias("f"))
-    ranked = eligible.join(freq, "table")
-    sets = ranked.groupBy("user", "n").agg(
-        F.array_sort(F.collect_list(F.struct("f", "table"))).alias("ordered"))
-    prefix_len = (F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1).cast("int")
-    sets = sets.select("user", "n", F.transform("ordered", lambda s: s["table"]).alias("tables"),
-                       F.slice(F.transform("ordered", lambda s: s["table"]), 1, prefix_len)
-                       .alias("prefix")).checkpoint()
-    tokens = sets.select("user", "n", F.explode("prefix").alias("table"))
-    a = tokens.select(F.col("user").alias("user_a"), F.col("n").alias("n_a"), "table")
-    b = tokens.select(F.col("user").alias("user_b"), F.col("n").alias("n_b"), "table")
-    cand = (a.join(b, "table").where(F.col("user_a") < F.col("user_b"))
-            .where(F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
-            .select("user_a", "user_b").distinct())
-    sa = sets.select(F.col("user").alias("user_a"), F.col("tables").alias("ta"))
-    sb = sets.select(F.col("user").alias("user_b"), F.col("tables").alias("tb"))
-    checked = cand.join(sa, "user_a").join(sb, "user_b").select(
-        "user_a", "user_b", F.size(F.array_intersect("ta", "tb")).cast("bigint").alias("n_shared"),
-        F.size(F.array_union("ta", "tb")).alias("_union"))
-    return checked.select("user_a", "user_b", (F.col("n_shared") / F.col("_union")).alias("jaccard"),
-                          "n_shared").where(F.col("jaccard") >= threshold)
+    ut = user_tables.select("user", "table").where(F.col("user").isNotNull()).distinct()
+    numbers = saved(ut.select("table").distinct().withColumn("number", F.monotonically_increasing_id()))
+    sets = (ut.join(numbers, "table").groupBy("user").agg(F.collect_list("number").alias("items"))
+            .where(F.size("items") >= min_tables))
+    found = similar_sets(sets.select(F.col("user").alias("id"), "items", F.array(F.lit(0).cast("bigint")).alias("keys")),
+                         threshold)
+    return found.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), F.col("similarity").alias("jaccard"),
+                        "n_shared")
 
 
 def dataset_lineage_edges(edges: DataFrame) -> DataFrame:
