@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from frames import assert_same, spark_rows
@@ -59,6 +61,21 @@ def test_incremental_upsert_resumes_and_replays(spark):
     assert_same(spark_rows(sj.read_unified(table), cols), spark_rows(expected_unified(jobs), cols))
 
 
+def test_merge_writes_rows_once_and_ignores_an_unfinished_commit(spark):
+    root = tempfile.mkdtemp(prefix="slotscope-merge-")
+    table = PartitionedTable(spark, root, "day")
+    rows = spark.createDataFrame([(1, "d1"), (2, "d1"), (3, "d2")], "n int, day string")
+    table.merge(rows, lambda current, changes: changes, "a")
+    written = [pq.read_table(file, partitioning=None) for file in Path(root).rglob("*.parquet")]
+    assert sum(part["_live"].to_pylist().count(True) for part in written) == 3
+    lists = Path(root, "_lists")
+    if lists.exists():  # cut off while it was written
+        (lists / "0000000002-b").write_text("{")
+    assert sorted(r.n for r in PartitionedTable(spark, root, "day").read().collect()) == [1, 2, 3]
+    assert table.merge(rows.where("n = 1"), lambda current, changes: changes, "b")
+    assert sorted(r.n for r in table.read().collect()) == [1, 3]
+
+
 def test_stream_restart_gives_batch_tables(spark):
     jobs = sample_jobs(spark)
     work = tempfile.mkdtemp(prefix="slotscope-stream-")
