@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from frames import assert_same, spark_rows
 from slotscope import schemas
 from slotscope.operators import runlog, unify
+from slotscope.plans.streams import land_job_batches
 from slotscope.streaming import jobs as sj
 from slotscope.streaming import silence
 from slotscope.streaming.merge import PartitionedTable
@@ -76,6 +77,18 @@ def test_merge_writes_rows_once_and_ignores_an_unfinished_commit(spark):
     assert sorted(r.n for r in table.read().collect()) == [1, 3]
 
 
+def test_job_batches_land_in_run_order(spark):
+    source = tempfile.mkdtemp(prefix="slotscope-land-")
+    rows = [job(f"j{i}", f"202610{i % 20 + 1:02d}_060000", "DONE", i) for i in range(60)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land_job_batches(spark.createDataFrame(rows, schemas.QUERY_JOBS), source)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tasks = [file.name.split("-")[1] for file in sorted(Path(source).rglob("*.parquet"))]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
+
+
 def test_stream_restart_gives_batch_tables(spark):
     jobs = sample_jobs(spark)
     work = tempfile.mkdtemp(prefix="slotscope-stream-")
