@@ -77,6 +77,21 @@ def test_merge_writes_rows_once_and_ignores_an_unfinished_commit(spark):
     assert sorted(r.n for r in table.read().collect()) == [1, 3]
 
 
+def test_upserts_write_only_what_they_are_given(spark):
+    root = tempfile.mkdtemp(prefix="slotscope-upsert-")
+    table = PartitionedTable(spark, root, "day")
+    for run in range(20):  # more than an upsert leaves side by side
+        rows = spark.createDataFrame([(run % 3, run, "d1"), (100 + run, run, "d1")], "id int, run int, day string")
+        assert table.upsert(rows, ["id"], "run", f"{run:02d}")
+    assert not table.upsert(rows, ["id"], "run", "19")
+    expected = [(0, 18), (1, 19), (2, 17)] + [(100 + run, run) for run in range(20)]
+    assert sorted((r.id, r.run) for r in table.newest(["id"], "run").collect()) == expected
+    written = [sum(pq.read_metadata(file).num_rows for file in Path(root).rglob(f"_commit={run:02d}/*/*.parquet"))
+               for run in range(20)]
+    assert written[:16] == [2] * 16 and sorted(written)[-2] == 2
+    assert table.read().count() == 2 * 4 + 3 + 16
+
+
 def test_job_batches_land_in_run_order(spark):
     source = tempfile.mkdtemp(prefix="slotscope-land-")
     rows = [job(f"j{i}", f"202610{i % 20 + 1:02d}_060000", "DONE", i) for i in range(60)]
