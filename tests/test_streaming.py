@@ -92,6 +92,13 @@ def test_upserts_write_only_what_they_are_given(spark):
     assert table.read().count() == 2 * 4 + 3 + 16
 
 
+def test_alerts_name_the_most_frequent_reason(spark):
+    rows = [job(f"a{i}", "20261001_120000", "DONE", 1, error=e) for i, e in enumerate(["b", "b", "c", "c", "a", "a", "d"])]
+    rows += [job("ok", "20261001_120000", "DONE", 2), *(job(f"o{i}", "20261001_120000", "DONE", 20) for i in range(9))]
+    found = sj.failure_windows(spark.createDataFrame(rows, schemas.QUERY_JOBS)).collect()
+    assert [(r.n_jobs, r.n_failed, r.top_reason) for r in found] == [(8, 7, "a")]
+
+
 def test_job_batches_land_in_run_order(spark):
     source = tempfile.mkdtemp(prefix="slotscope-land-")
     rows = [job(f"j{i}", f"202610{i % 20 + 1:02d}_060000", "DONE", i) for i in range(60)]
