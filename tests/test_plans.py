@@ -8,10 +8,13 @@ import inspect
 import pkgutil
 
 import pytest
+from pyspark.sql import functions as F
 
 import slotscope
 import slotscope.plans
+from slotscope import schemas
 from slotscope.operators import catalog, quality, runlog, unify
+from slotscope.plans import stages
 from slotscope.plans.inputs import Inputs
 from slotscope.plans.workload import recommendations_of
 
@@ -72,6 +75,19 @@ def test_unify_dedups_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan
 
 
+def test_job_extraction_shuffles_the_log_once(spark):
+    jobs = spark.createDataFrame([], schemas.QUERY_JOBS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many jobs in the window
+    try:
+        window = stages.extract_job_window(jobs, F.lit("2026-10-01").cast("timestamp"), F.lit("2026-10-02").cast("timestamp"))
+        plan = window._jdf.queryExecution().sparkPlan().toString()
+        full = window._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Join" not in plan and full.count("Exchange hashpartitioning") == 1
+
+
 def test_modules_import_without_entry_or_checks():
     for mod in pkgutil.walk_packages(slotscope.__path__ if hasattr(slotscope, "__path__") else [],
                                      prefix="slotscope."):
