@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import slotscope
 import slotscope.plans
 from slotscope import schemas
-from slotscope.operators import catalog, quality, runlog, unify
+from slotscope.operators import catalog, quality, runlog, unify, usage
 from slotscope.plans import stages
 from slotscope.plans.inputs import Inputs
 from slotscope.plans.workload import recommendations_of
@@ -88,6 +88,24 @@ def test_job_extraction_shuffles_the_log_once(spark):
     assert "Join" not in plan and full.count("Exchange hashpartitioning") == 1
 
 
+def test_filters_are_read_from_patterns_after_counting_their_jobs(spark):
+    ref = [("p", "d", "t")]
+    jobs = spark.createDataFrame(
+        [("j1", "x", "select a from t where b = ?", 5, ref), ("j2", "x", "select a from t where b = ?", 7, ref),
+         ("j3", "y", "select a from t", 9, ref)],
+        "job_id string, pattern_id string, pattern string, total_bytes_processed bigint, "
+        "referenced_tables array<struct<project_id:string,dataset_id:string,table_id:string>>")
+    columns = spark.createDataFrame([("p", "d", "t", "B"), ("p", "d", "t", "a")],
+                                    "project_id string, dataset_id string, table_name string, column_name string")
+    found = usage.filter_column_usage(jobs, columns)
+    assert [tuple(r) for r in found.collect()] == [("p", "d", "t", "B", 2, 12)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    grouping = next(line for line in plan.splitlines() if "Aggregate [pattern_id" in line)
+    below = plan[plan.index(grouping) + len(grouping):]
+    assert "regexp_extract_all" not in below + grouping[:grouping.index("], [")]
+
+
 def test_modules_import_without_entry_or_checks():
     for mod in pkgutil.walk_packages(slotscope.__path__ if hasattr(slotscope, "__path__") else [],
                                      prefix="slotscope."):
