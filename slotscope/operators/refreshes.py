@@ -30,10 +30,11 @@ def writes_named_table() -> Column:
 def without_parts(jobs: DataFrame, same: list[str] | None = None) -> DataFrame:
     """``jobs`` without those whose parent is another one of them, with equal ``same`` columns if given.
 
-    A parent's times and costs already include those of its parts.
+    A parent's times and costs already include those of its parts. Most jobs have no parent;
+    they are looked up by their own id, which is no match either, so that they spread over tasks.
     """
     parents = jobs.select(F.col("job_id").alias("_parent"), *[F.col(c).alias(f"_{c}") for c in same or []])
-    match = (F.col("parent_job_id") == F.col("_parent")) & (F.col("job_id") != F.col("_parent"))
+    match = (F.coalesce("parent_job_id", "job_id") == F.col("_parent")) & (F.col("job_id") != F.col("_parent"))
     for c in same or []:
         match &= F.col(c).eqNullSafe(F.col(f"_{c}"))
     return jobs.join(parents, match, "left_anti")

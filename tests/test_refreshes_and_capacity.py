@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from slotscope import schemas
 from slotscope.operators import capacity, definitions, idleness, patterns, refreshes, schedules, views
 
@@ -62,6 +64,21 @@ def test_idle_minutes_count_towards_reservation_load(spark):
     assert found == {"r": (10, 1.65, 2.0, 2.0, 2.0, 2.0), None: (10, 0.1, 0.0, 0.5, 0.5, 0.5)}
 
 
+def test_jobs_without_parent_spread_over_tasks(spark):
+    log = jobs(spark, *[(f"j{i}", 0, 1, [], None) for i in range(200)], ("part", 0, 1, [], None, {"parent_job_id": "j0"}))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = refreshes.without_parts(log).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(n for _, n in tasks) == 200
+    assert max(n for _, n in tasks) < 100
+
+
 def test_queries_count_on_their_side_of_a_change(spark):
     def snapshot(run, day, ddl, column):
         return ("r" + run, at(24 * day), "p", "d", "t", "BASE TABLE", None, 1, 1, column, None, ddl)
