@@ -42,20 +42,28 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     Breadth-first from all sources at once: each round extends the pairs
     found in the previous round by one edge and keeps only pairs not seen
     before, so each pair is found at its shortest distance. Cycles end
-    because no new pair appears.
+    because no new pair appears. Tables go as numbers, since the paths of a
+    round are many more than the pairs they join.
     """
-    e = edges.select("source", "target").distinct().checkpoint()
-    known = e.where(F.col("source") != F.col("target")).select(
-        F.col("source").alias("ancestor"), F.col("target").alias("descendant"),
-        F.lit(1).alias("min_hops")).checkpoint()
+    named = edges.select("source", "target").where(F.col("source") != F.col("target")).distinct().checkpoint()
+    tables = (named.select(F.col("source").alias("table")).unionByName(named.select(F.col("target").alias("table")))
+              .distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint())
+
+    def numbers(end: str) -> DataFrame:
+        return tables.select(F.col("table").alias(end), F.col("number").alias(f"{end}_number"))
+
+    e = named.join(numbers("source"), "source").join(numbers("target"), "target").select(
+        F.col("source_number").alias("source"), F.col("target_number").alias("target")).checkpoint()
+    known = e.select(F.col("source").alias("ancestor_number"), F.col("target").alias("descendant_number"),
+                     F.lit(1).alias("min_hops"))
     frontier = known
     hops = 1
     while True:
         hops += 1
-        step = (frontier.join(e, frontier["descendant"] == e["source"])
-                .select("ancestor", F.col("target").alias("descendant"))
-                .where(F.col("ancestor") != F.col("descendant")).distinct())
-        new = step.join(known, ["ancestor", "descendant"], "left_anti").withColumn(
+        step = (frontier.join(e, frontier["descendant_number"] == e["source"])
+                .select("ancestor_number", F.col("target").alias("descendant_number"))
+                .where(F.col("ancestor_number") != F.col("descendant_number")).distinct())
+        new = step.join(known, ["ancestor_number", "descendant_number"], "left_anti").withColumn(
             "min_hops", F.lit(hops)).checkpoint()
         if new.isEmpty():
             break
@@ -63,7 +71,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         if hops % CHECKPOINT_EVERY == 0:
             known = known.checkpoint()
         frontier = new
-    return known
+    return known.join(numbers("ancestor"), "ancestor_number").join(numbers("descendant"), "descendant_number").select(
+        "ancestor", "descendant", "min_hops")
 
 
 def downstream_impact(edges: DataFrame, closure: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from slotscope.operators import lineage
 from slotscope.plans import costs, graphs, workload
 from slotscope.plans.inputs import Inputs
 
@@ -43,6 +44,17 @@ def test_closure_matches_bfs(spark, sf001, edges):
     assert got == bfs_closure(edges)
 
 
+def test_paths_are_extended_as_numbers(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "c")], "source string, target string")
+    frame, kept = type(edges), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: kept.append(df.schema) or checkpoint(df, *args))
+    found = {(r["ancestor"], r["descendant"]): r["min_hops"] for r in lineage.transitive_closure(edges).collect()}
+    assert found == {("a", "b"): 1, ("b", "c"): 1, ("c", "a"): 1, ("a", "c"): 2, ("b", "a"): 2, ("c", "b"): 2}
+    pairs = [schema for schema in kept if "min_hops" in schema.names]
+    assert pairs and not any(f.dataType.typeName() == "string" for schema in pairs for f in schema)
+
+
 def test_downstream_impact_matches_closure(spark, sf001, edges):
     closure = bfs_closure(edges)
     nodes = {n for e in edges for n in e}
