@@ -31,41 +31,55 @@ SCHEMAS = {"texts": "pattern_id string, pattern string",
 
 
 def job_versions(jobs: DataFrame) -> DataFrame:
-    """What each raw row says about its job; ``pattern`` is null if the job has no part in any."""
+    """What each raw row says about its job, copies included; ``pattern`` is null if the job has no part in any.
+
+    The pattern's id goes as bytes, half as long as its text, until :func:`with_text_ids` writes it out.
+    """
     text = sql_pattern("query")
     return jobs.select(
         "job_id", "extract_run_id", F.when((F.col("job_type") == "QUERY") & (text != ""), text).alias("pattern"),
         norm_user().alias("user"), "creation_time", F.lit(1).cast("bigint").alias("n_runs"),
         failed().cast("bigint").alias("n_failed"), F.coalesce("total_bytes_processed", F.lit(0)).cast("bigint").alias("total_bytes"),
         F.coalesce("total_slot_ms", F.lit(0)).cast("bigint").alias("total_slot_ms")
-    ).dropDuplicates(["job_id", "extract_run_id"]).withColumn("pattern_id", pattern_id("pattern"))
+    ).withColumn("pattern_id", F.unhex(pattern_id("pattern")))
+
+
+def with_text_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("pattern_id", F.lower(F.hex("pattern_id")))
+
+
+def in_succession(versions: DataFrame) -> DataFrame:
+    """Each version with the run that brings the job's next one, whether it has the ``same`` pattern and time
+    as the one before, and the run ``until`` which these hold."""
+    by_job = Window.partitionBy("job_id")
+    what = F.struct("pattern_id", "creation_time")
+    upwards = by_job.orderBy("extract_run_id")
+    later = by_job.orderBy(F.desc("extract_run_id")).rowsBetween(Window.unboundedPreceding, -1)
+    return versions.withColumns({
+        "next_run": F.lead("extract_run_id").over(upwards), "same": F.lag(what).over(upwards).eqNullSafe(what),
+    }).withColumn("until", F.last(F.when(~F.col("same"), F.col("extract_run_id")), ignorenulls=True).over(later)).drop("job_id")
 
 
 def additions_and_removals(versions: DataFrame) -> DataFrame:
     """Each version added to its pattern in its own run, and taken out in the run that brings the next one."""
-    by_job = Window.partitionBy("job_id").orderBy("extract_run_id")
-    gone = versions.withColumn("next_run", F.lead("extract_run_id").over(by_job)).where("pattern_id is not null")
-
     def event(run: str, sign: int) -> Column:
         return F.struct(F.col(run).alias("extract_run_id"), *[(F.col(c) * sign).alias(c) for c in SUMS])
 
-    return gone.select("pattern_id", "user", F.inline(F.array(event("extract_run_id", 1), event("next_run", -1)))) \
-        .where("extract_run_id is not null")
+    return versions.where("pattern_id is not null").select(
+        "pattern_id", "user", F.inline(F.array(event("extract_run_id", 1), event("next_run", -1)))).where("extract_run_id is not null")
 
 
 def times_in_force(versions: DataFrame) -> DataFrame:
     """(pattern_id, since, until, first_seen, last_seen): earliest and latest creation times by the runs between
     which they count. ``until`` is null for those that still do, which are nearly all."""
-    by_job = Window.partitionBy("job_id").orderBy("extract_run_id")
-    what = F.struct("pattern_id", "creation_time")
-    kept = versions.withColumn("same", F.lag(what).over(by_job).eqNullSafe(what)).where("not same")
-    return (kept.withColumn("until", F.lead("extract_run_id").over(by_job)).where("pattern_id is not null")
+    return (versions.where("not same and pattern_id is not null")
             .groupBy("pattern_id", F.col("extract_run_id").alias("since"), "until")
             .agg(F.min("creation_time").alias("first_seen"), F.max("creation_time").alias("last_seen")))
 
 
 def figures_by_run(versions: DataFrame) -> DataFrame:
     """Each pattern's figures after every run that touches it."""
+    versions = saved(in_succession(versions))
     by_user = additions_and_removals(versions).groupBy("pattern_id", "user", "extract_run_id").agg(
         *[F.sum(c).alias(c) for c in SUMS])
     jobs = F.sum("n_runs").over(Window.partitionBy("pattern_id", "user").orderBy("extract_run_id"))
@@ -118,12 +132,15 @@ class PatternHistory:
 
     def _add(self, jobs: DataFrame, batch: str, done: list[str]) -> None:
         read = saved(job_versions(jobs))
-        new = read.drop("pattern")
+        # Texts stay behind when the versions of a job are brought together.
+        new = saved(read.drop("pattern").dropDuplicates(["job_id", "extract_run_id"]))
         texts = read.where("pattern is not null").groupBy("pattern_id").agg(F.any_value("pattern").alias("pattern"))
+        texts = with_text_ids(texts)
         versions, before = new, done[-1] if done else ""
         if done:
             texts = texts.join(self._read("texts", done), "pattern_id", "left_anti")
-            old = saved(newest_per_key(self._read("versions", done), ["job_id"], "extract_run_id"))
+            earlier = self._read("versions", done).withColumn("pattern_id", F.unhex("pattern_id"))
+            old = saved(newest_per_key(earlier, ["job_id"], "extract_run_id"))
             touched = new.select("pattern_id").unionByName(
                 old.join(new.select("job_id").distinct(), "job_id", "left_semi").select("pattern_id")).distinct()
             # Older versions count together, as the state before this batch.
@@ -132,8 +149,8 @@ class PatternHistory:
         previous = F.lag(figures).over(Window.partitionBy("pattern_id").orderBy("extract_run_id"))
         changes = figures_by_run(versions).withColumn("same", figures.eqNullSafe(previous)) \
             .where((F.col("extract_run_id") > before) & ~F.col("same"))
-        for name, rows in {"versions": new, "texts": texts,
-                           "changes": changes.select("extract_run_id", "pattern_id", *FIGURES)}.items():
+        for name, rows in {"versions": with_text_ids(new), "texts": texts,
+                           "changes": with_text_ids(changes).select("extract_run_id", "pattern_id", *FIGURES)}.items():
             rows.write.mode("overwrite").parquet(f"{self.root}/{name}/{batch}")
         write_text_file(self.spark, f"{self.root}/done/{batch}", batch + "\n")
 

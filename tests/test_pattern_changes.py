@@ -10,7 +10,7 @@ import pytest
 from slotscope import schemas
 from slotscope.operators.patterns import patterned_jobs, query_patterns
 from slotscope.plans.streams import incremental_query_patterns
-from slotscope.streaming.pattern_changes import FIGURES, PatternHistory
+from slotscope.streaming.pattern_changes import FIGURES, PatternHistory, in_succession
 
 EMPTY = (0, 0, 0, 0, 0, None, None)
 
@@ -52,6 +52,15 @@ def test_every_run_has_its_changes(spark, tmp_path):
         assert figures(history.patterns(batches)) == before
 
 
+def test_versions_of_a_job_are_brought_together_once(spark):
+    day = dt.datetime(2026, 1, 1)
+    rows = [("j", "r1", b"a", day), ("j", "r2", b"a", day), ("j", "r3", b"b", day), ("j", "r4", None, day), ("k", "r2", b"a", day)]
+    found = in_succession(spark.createDataFrame(rows, "job_id string, extract_run_id string, pattern_id binary, creation_time timestamp"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["extract_run_id"], r["next_run"] or "", r["same"], r["until"] or "") for r in found.collect()) == [
+        ("r1", "r2", False, "r3"), ("r2", "", False, ""), ("r2", "r3", True, "r3"), ("r3", "r4", False, "r4"), ("r4", "", False, "")]
+
+
 def test_goes_on_after_a_stop_without_the_older_rows(spark, tmp_path):
     log = made_up_log(spark, seed=8)
     whole, stopped = (PatternHistory(spark, f"{tmp_path}/{name}") for name in ("whole", "stopped"))
