@@ -1,71 +1,74 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a set of words, each weighing as much as it has occurrences. For
-each sample every word draws two values from a gamma distribution and one uniform
-one, which depend only on the word and the sample's number. They give the word a
-level near its weight and a rank; the word of least rank, with its level, is the
-sample. Two documents agree in a sample with the probability of their generalised
-Jaccard similarity: the sum of the smaller weights over that of the greater ones.
+A document is a set of words, each weighing as much as it has occurrences. A
+sample is a word with a level between 1 and its weight, each as likely as any
+other. Which one it is depends only on hashes of words and levels, so two
+documents agree in a sample with the probability of their generalised Jaccard
+similarity: the sum of the smaller weights over that of the greater ones.
+
+Each sample has its own range of hashes and takes the least one in it. Where the
+range is empty, it takes the least of all levels by a hash function of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from slotscope.llm import words as W
 
 SAMPLES = 64
-#: Bits of a sample: a rank in fixed point and below it the mark of the word and its level.
-RANK_BITS, MARK_BITS = 39, 16
-#: Words whose draws are made at a time.
-BLOCK_WORDS = 8_192
-
-
-def uniform(bits: np.ndarray, shift: int, width: int) -> np.ndarray:
-    """Numbers between 0 and 1, both excluded, from some bits of hashes."""
-    return ((bits >> np.uint64(shift) & np.uint64((1 << width) - 1)) + 0.5) / (1 << width)
-
-
-def draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
-    """Rank and mark of each word in each sample, as one number."""
-    numbers = W.mix(np.arange(1, samples + 1, dtype=np.uint64))
-    bits = W.mix(terms[:, None] ^ numbers)
-    more = W.mix(bits + np.uint64(W.BASE))
-    step = -np.log(uniform(bits, 0, 32) * uniform(bits, 32, 32))
-    offset = uniform(more, 40, 24)
-    level = np.floor(np.log(weights)[:, None] / step + offset)
-    rank = np.log(-np.log(uniform(more, 0, 20) * uniform(more, 20, 20))) - step * (level + 1 - offset)
-    mark = (bits ^ level.astype(np.int64).view(np.uint64)) & np.uint64((1 << MARK_BITS) - 1)
-    return ((rank + 128) * (1 << RANK_BITS)).astype(np.uint64) << np.uint64(MARK_BITS) | mark
-
-
-def fingerprint_texts(column: pa.Array, samples: int = SAMPLES) -> list[str]:
-    """The fingerprint of each text, four hexadecimal digits for each sample."""
-    hashes, _, first = W.word_hashes(*W.text_bytes(column), lower=True)
-    known, word = np.unique(hashes, return_inverse=True)
-    rows = np.repeat(np.arange(len(column)), np.diff(first))
-    pairs, weights = np.unique(rows * max(1, len(known)) + word, return_counts=True)
-    rows, word = pairs // max(1, len(known)), pairs % max(1, len(known))
-    # Texts share words of equal weight, whose draws are made once.
-    heavy = int(weights.max(initial=0)) + 1
-    drawn, place = np.unique(word * heavy + weights, return_inverse=True)
-    table = np.empty((len(drawn), samples), np.uint64)
-    for lo in range(0, len(drawn), BLOCK_WORDS):
-        own = drawn[lo:lo + BLOCK_WORDS]
-        table[lo:lo + BLOCK_WORDS] = draws(known[own // heavy], own % heavy, samples)
-    least = np.full((len(column), samples), 2**64 - 1, np.uint64)
-    for lo in range(0, len(rows), BLOCK_WORDS):
-        inside, starts = np.unique(rows[lo:lo + BLOCK_WORDS], return_index=True)
-        found = np.minimum.reduceat(table[place[lo:lo + BLOCK_WORDS]], starts)
-        least[inside] = np.minimum(least[inside], found)
-    marks = (least & np.uint64((1 << MARK_BITS) - 1)).astype(">u2")
-    return [marks[i].tobytes().hex() if a < b else "" for i, (a, b) in enumerate(zip(first, first[1:]))]
+WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def having(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def levels(hashes: Column) -> Column:
+    """One hash for each level of each word, from the sorted hashes of all its occurrences."""
+    def higher(first: Column, end: Column) -> Column:
+        above = F.transform(F.sequence(first + 1, end - 1), lambda at: F.xxhash64(F.get(hashes, first), at - first))
+        return F.when(end - first > 1, above).otherwise(F.array().cast("array<bigint>"))
+
+    def of_words(firsts: Column) -> Column:
+        return F.concat(F.transform(firsts, lambda first: F.get(hashes, first)),
+                        F.flatten(F.transform(firsts, lambda first, no: higher(
+                            first, F.coalesce(F.get(firsts, no + 1), F.size(hashes))))))
+
+    places = F.sequence(F.lit(0), F.size(hashes) - 1)
+    return having(F.filter(places, lambda at: ~F.get(hashes, at).eqNullSafe(F.get(hashes, at - 1))), of_words)
+
+
+def least_hashes(hashes: Column, samples: int) -> Column:
+    """The hash that each sample takes, from the sorted hashes of all levels."""
+    def sample_of(h: Column) -> Column:
+        return F.shiftright((F.shiftright(h, 32) + 2**31) * samples, 32)
+
+    def of_all(no: Column) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, no)))
+
+    def taken(firsts: Column) -> Column:
+        numbers = F.lit(list(range(samples))).cast("array<bigint>")
+        return having(F.map_from_arrays(F.transform(firsts, sample_of), firsts), lambda own: F.transform(
+            numbers, lambda no: F.coalesce(F.try_element_at(own, no), of_all(no))))
+
+    return having(F.filter(hashes, lambda h, at: ~sample_of(h).eqNullSafe(sample_of(F.get(hashes, at - 1)))), taken)
+
+
+def fingerprint(text: Column, samples: int = SAMPLES) -> Column:
+    """The fingerprint of a text, four hexadecimal digits for each sample."""
+    words = F.array_remove(F.split(F.translate(text, UPPER, UPPER.lower()), WHITE_SPACE), "")
+    hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+
+    def marks(all_levels: Column) -> Column:
+        return F.lower(F.array_join(F.transform(
+            least_hashes(all_levels, samples), lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFF)), 4, "0")), ""))
+
+    found = having(hashes, lambda h: F.when(F.size(h) > 0, having(F.sort_array(levels(h)), marks)))
+    return F.coalesce(found, F.lit(""))
 
 
 def fingerprints(docs: DataFrame, columns: Mapping[str, str], samples: int = SAMPLES) -> DataFrame:
@@ -76,15 +79,7 @@ def fingerprints(docs: DataFrame, columns: Mapping[str, str], samples: int = SAM
     rows, repeated ones too, and all columns stay; columns already named like the
     new ones are replaced. An empty table gives an empty result. Nothing is shuffled.
     """
-    docs = docs.drop(*columns.values())
-    schema = T.StructType([*docs.schema.fields, *(T.StructField(name, T.StringType()) for name in columns.values())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.text_slices(batches, next(iter(columns)), W.BLOCK):
-            found = [pa.array(fingerprint_texts(batch.column(text), samples), pa.string()) for text in columns]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=schema.names)
-
-    return docs.mapInArrow(run, schema)
+    return docs.drop(*columns.values()).withColumns({name: fingerprint(F.col(text), samples) for text, name in columns.items()})
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slotscope.llm import ranked_search as search
 from slotscope.llm import turn_repair as repair
-from slotscope.llm.weighted_fingerprints import fingerprint_texts, fingerprints, likeness
+from slotscope.llm.weighted_fingerprints import fingerprints, likeness
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -86,11 +86,19 @@ def test_fingerprints_agree_as_often_as_weights_overlap(spark):
     assert fingerprints(docs.limit(0), {"a": "f"}).count() == 0
 
 
-def test_fingerprint_does_not_depend_on_neighbours():
-    import pyarrow as pa
+def test_fingerprint_does_not_depend_on_neighbours(spark):
     long = " ".join(f"word{i % 9_000}" for i in range(20_000))
-    assert fingerprint_texts(pa.array([long, "x y"])) == [*fingerprint_texts(pa.array([long])),
-                                                          *fingerprint_texts(pa.array(["x y"]))]
+    together, *alone = (
+        [r["f"] for r in fingerprints(spark.createDataFrame(list(enumerate(texts)), "no int, text string").coalesce(1),
+                                      {"text": "f"}).orderBy("no").collect()]
+        for texts in ([long, "x y"], [long], ["x y"]))
+    assert together == [*alone[0], *alone[1]]
+
+
+def test_fingerprints_are_made_by_spark_alone(spark):
+    docs = spark.createDataFrame([("a b a",)], "text string")
+    plan = fingerprints(docs, {"text": "f"})._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan and "Exchange" not in plan
 
 
 def test_ranked_search_matches_brute_force(spark, monkeypatch):
